@@ -34,7 +34,7 @@ def round_half_up(col: Column, digits: int) -> Column:
     return F.round(col, digits)
 
 
-def regression_metrics(actual: str, predicted: str) -> list[Column]:
+def regression_metrics(actual: str, predicted: str) -> dict[str, Column]:
     """MAE, RMSE, R2 and the two tolerance shares over the rows in scope.
 
     r2 = 1 - mean squared error / population variance of the actuals. Within
@@ -45,11 +45,11 @@ def regression_metrics(actual: str, predicted: str) -> list[Column]:
     abs_err = F.abs(err)
     mse = F.avg(err * err)
     rel = F.try_divide(abs_err, F.col(actual))
-    return [
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg(abs_err).alias("mae"),
-        F.sqrt(mse).alias("rmse"),
-        (F.lit(1.0) - F.try_divide(mse, F.var_pop(F.col(actual)))).alias("r2"),
-        (F.avg(F.when(abs_err <= 2.0, 1.0).otherwise(0.0)) * 100).alias("pct_within_2usd"),
-        (F.avg(F.when(rel <= 0.10, 1.0).otherwise(0.0)) * 100).alias("pct_within_10pct"),
-    ]
+    return {
+        "test_rows": F.count(F.lit(1)),
+        "mae": F.avg(abs_err),
+        "rmse": F.sqrt(mse),
+        "r2": F.lit(1.0) - F.try_divide(mse, F.var_pop(F.col(actual))),
+        "pct_within_2usd": F.avg(F.when(abs_err <= 2.0, 1.0).otherwise(0.0)) * 100,
+        "pct_within_10pct": F.avg(F.when(rel <= 0.10, 1.0).otherwise(0.0)) * 100,
+    }

@@ -164,3 +164,62 @@ def price_quotes(
         F.when(valid, fare).alias("estimated_fare_total"),
         F.when(valid, F.lit(CURRENCY)).alias("currency"),
     )
+
+
+# Reference SQL (DuckDB) of request validation, with DuckDB's own JSON reader.
+VALIDATE_QUOTE_REQUESTS_SQL = r"""
+WITH b AS (
+  SELECT request_id, CASE WHEN body IS NULL OR body = '' THEN '{}' ELSE body END AS j FROM quote_requests
+),
+p0 AS (
+  SELECT request_id, json_valid(j) AS ok, CASE WHEN json_valid(j) THEN j ELSE 'null' END AS j FROM b
+),
+p AS (SELECT request_id, j, ok, json_type(j) = 'OBJECT' AS obj FROM p0),
+t AS (
+  SELECT request_id, CASE WHEN obj THEN j ELSE '{}' END AS j, ok, obj,
+    CASE WHEN obj THEN json_type(j, '$.pickup_zone') END AS t_pz,
+    CASE WHEN obj THEN json_type(j, '$.dropoff_zone') END AS t_dz,
+    CASE WHEN obj THEN json_type(j, '$.pickup_datetime') END AS t_dt,
+    CASE WHEN obj THEN json_type(j, '$.passenger_count') END AS t_pc
+  FROM p
+),
+v AS (
+  SELECT *,
+    t_pz IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '$.pickup_zone') AS BIGINT) BETWEEN 1 AND 263 AS pz_ok,
+    t_dz IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '$.dropoff_zone') AS BIGINT) BETWEEN 1 AND 263 AS dz_ok,
+    t_pc IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '$.passenger_count') AS BIGINT) BETWEEN 1 AND 4 AS pc_ok,
+    CASE WHEN t_dt = 'VARCHAR' THEN json_extract_string(j, '$.pickup_datetime') END AS s_dt
+  FROM t
+),
+w AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(s_dt, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+              AND CAST(substr(s_dt, 18, 2) AS INTEGER) < 60
+         THEN try_strptime(substr(s_dt, 1, 10) || ' ' || substr(s_dt, 12, 8), '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM v
+),
+e AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN 'invalid_json'
+         WHEN NOT obj OR t_pz IS NULL OR t_dz IS NULL OR t_dt IS NULL THEN 'missing'
+         WHEN NOT coalesce(pz_ok, false) OR NOT coalesce(dz_ok, false) THEN 'bad_value'
+         WHEN t_pc IS NOT NULL AND NOT coalesce(pc_ok, false) THEN 'bad_value'
+         WHEN ts IS NULL THEN 'bad_value' END AS error_kind,
+    CASE WHEN NOT ok THEN NULL
+         WHEN NOT obj OR t_pz IS NULL THEN 'pickup_zone'
+         WHEN t_dz IS NULL THEN 'dropoff_zone'
+         WHEN t_dt IS NULL THEN 'pickup_datetime'
+         WHEN NOT coalesce(pz_ok, false) THEN 'pickup_zone'
+         WHEN NOT coalesce(dz_ok, false) THEN 'dropoff_zone'
+         WHEN t_pc IS NOT NULL AND NOT coalesce(pc_ok, false) THEN 'passenger_count'
+         WHEN ts IS NULL THEN 'pickup_datetime' END AS error_field
+  FROM w
+)
+SELECT request_id, error_kind IS NULL AS valid, error_kind, error_field,
+  CASE WHEN error_kind IS NULL THEN CAST(json_extract(j, '$.pickup_zone') AS INTEGER) END AS pickup_zone,
+  CASE WHEN error_kind IS NULL THEN CAST(json_extract(j, '$.dropoff_zone') AS INTEGER) END AS dropoff_zone,
+  CASE WHEN error_kind IS NULL THEN coalesce(CAST(json_extract(j, '$.passenger_count') AS INTEGER), 1) END
+    AS passenger_count,
+  CASE WHEN error_kind IS NULL THEN ts END AS pickup_datetime
+FROM e
+"""

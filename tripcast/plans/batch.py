@@ -315,3 +315,43 @@ def zone_name_lookup(spark, tables_dir, q: str = "airport"):
 def busiest_zone_in_borough(spark, tables_dir, borough: str = "Manhattan", month: str | None = None, k: int = 1):
     t = _tables(spark, tables_dir)
     return busiest_zones(trip_features(spark, tables_dir), t.zones(), borough, month, k)
+
+
+# Ad hoc questions -------------------------------------------------------------------------
+
+# A question users ask: the busiest pickup zones with their names.
+DEFAULT_QUESTION = """
+-- pickups per zone, busiest first
+WITH per_zone AS (
+  SELECT PULocationID, count(*) AS pickups FROM trip_features GROUP BY PULocationID
+)
+SELECT p.PULocationID, min(trim(z.Zone)) AS zone_name, p.pickups
+FROM per_zone p LEFT JOIN taxi_zones z ON z.LocationID = p.PULocationID
+GROUP BY p.PULocationID, p.pickups
+ORDER BY p.pickups DESC, p.PULocationID;
+"""
+
+
+def question_views(spark, tables_dir) -> dict:
+    """Short names a question may use, each built only when it is named."""
+    t = _tables(spark, tables_dir)
+
+    def forecast():
+        from tripcast.plans.forecasting import forecast as make_forecast, train_demand
+
+        return make_forecast(train_demand(spark, tables_dir))
+
+    return {
+        "trip_features": lambda: trip_features(spark, tables_dir),
+        "zone_pair_stats": lambda: zone_pair_stats(spark, tables_dir),
+        "borough_pair_stats": lambda: borough_pair_stats(spark, tables_dir),
+        "global_route_stats": lambda: global_route_stats(spark, tables_dir),
+        "taxi_zones": t.zones,
+        "demand_forecast": forecast,
+    }
+
+
+def run_readonly_sql(spark, tables_dir, sql: str = DEFAULT_QUESTION):
+    from tripcast.operators.questions import run_readonly_sql as run
+
+    return run(spark, sql, question_views(spark, tables_dir))

@@ -1,0 +1,16 @@
+"""Computing an intermediate result once when several later steps read it."""
+
+from pyspark.sql import DataFrame
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes `df` once for several later uses.
+
+    With a checkpoint folder on shared storage (spark.checkpoint.dir) the
+    result is written there and its lineage is cut, so a lost executor never
+    replays the upstream scan; without one it is kept in executor memory,
+    spilling to disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()

@@ -21,11 +21,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
+    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir),
+    else a checkpoint folder inside the shared warehouse directory."""
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder on shared storage")
-    return d
+    return d or f"{shared_root(spark).rstrip('/')}/_checkpoints"
 
 
 def fresh_folder(parent: str, prefix: str) -> str:
@@ -34,6 +33,13 @@ def fresh_folder(parent: str, prefix: str) -> str:
     return f"{parent.rstrip('/')}/{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def run_lake(spark: SparkSession, prefix: str = "tripcast-run") -> "Lake":
+    """A lake in a fresh folder of the shared warehouse, with its own
+    catalog database, for one run that must not see another run's tables."""
+    root = fresh_folder(shared_root(spark), prefix)
+    return Lake(spark, root, database=f"{DATABASE}_{root.rsplit('-', 1)[-1]}")
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import cleaning, demand, fares, features, linear, profiling, quotes, routes, zones
 from tripcast.operators.questions import busiest_zones
+from tripcast.plans.reuse import materialize
 from tripcast.sources import landing, schemas
 from tripcast.sources.tables import TripTables
 
@@ -112,7 +113,13 @@ def hourly_pickup_demand(spark, tables_dir, as_of: dt.datetime | None = None):
 
 
 def trim_demand_history(spark, tables_dir, as_of: dt.datetime | None = None):
-    return demand.trim_history(hourly_pickup_demand(spark, tables_dir, as_of))
+    """The last two years of the hourly series.
+
+    The series has at most one row per zone and hour, however many trips
+    there are, so it is computed once and kept: the trip scan is not
+    repeated for the latest hour and for the grid's span.
+    """
+    return demand.trim_history(materialize(hourly_pickup_demand(spark, tables_dir, as_of)))
 
 
 def dense_demand_grid(spark, tables_dir, as_of: dt.datetime | None = None):
@@ -124,7 +131,7 @@ def demand_features(spark, tables_dir, as_of: dt.datetime | None = None):
 
 
 def seasonal_naive_demand(spark, tables_dir, as_of: dt.datetime | None = None):
-    return demand.seasonal_naive(demand_features(spark, tables_dir, as_of))
+    return demand.seasonal_naive(materialize(demand_features(spark, tables_dir, as_of)))
 
 
 def next_week_frame(spark, tables_dir, as_of: dt.datetime | None = None):

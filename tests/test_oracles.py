@@ -39,6 +39,9 @@ CASES = {
     "unseen_pair_rate": (batch.unseen_pair_rate, fares.UNSEEN_PAIR_RATE_SQL),
     "fare_model_metrics": (batch.fare_model_metrics, linear.FARE_MODEL_METRICS_SQL),
     "validate_quote_requests": (batch.validate_quote_requests, quotes.VALIDATE_QUOTE_REQUESTS_SQL),
+    "estimate_quote_distance": (batch.estimate_quote_distance, quotes.ESTIMATE_QUOTE_DISTANCE_SQL),
+    "quote_features": (batch.quote_features, quotes.QUOTE_FEATURES_SQL),
+    "bulk_fare_quotes": (batch.bulk_fare_quotes, quotes.BULK_FARE_QUOTES_SQL),
     "route_landing_events": (batch.route_landing_events, landing.ROUTE_LANDING_EVENTS_SQL),
     "list_loaded_months": (batch.list_loaded_months, landing.LIST_LOADED_MONTHS_SQL),
     "schema_presence_matrix": (batch.schema_presence_matrix, schemas.SCHEMA_PRESENCE_MATRIX_SQL),

@@ -158,3 +158,36 @@ def test_backfill_reruns_change_nothing(spark, small_dir, scratch_dir):
     purged = curate.purge_orphans(lake)
     assert purged.filter(F.col("processed_year").isNull()).count() == 0
     assert curate.purge_orphans(lake).count() == purged.count()
+
+
+def test_snapshots_replace_and_alias_moves(spark, small_dir, scratch_dir):
+    from tripcast.operators import linear
+    from tripcast.plans import lookups
+
+    lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_snap")
+    first = lookups.publish_route_stats(spark, small_dir, lake)
+    n = first["zone_pair_stats"].count()
+    again = lookups.publish_route_stats(spark, small_dir, lake)
+    assert again["zone_pair_stats"].count() == n
+    assert lake.table("global_route_stats").count() == 1
+    decision = batch.champion_challenger(spark, small_dir, lake).first()
+    registry = lake.table("model_versions").filter("alias = 'champion'").collect()
+    assert [r["model_version"] for r in registry] == [decision["new_champion_version"]]
+    versions = spark.read.parquet(f"{small_dir}/model_versions.parquet")
+    moved = linear.move_alias(versions, 2).filter("alias = 'champion'").collect()
+    assert [r["model_version"] for r in moved] == [2]
+
+
+def test_exported_lookups_read_back_without_boroughs(spark, small_dir, scratch_dir):
+    import shutil
+
+    from tripcast.plans import lookups
+
+    out = f"{scratch_dir}/export"
+    counts = {r["artifact"]: r["row_count"] for r in lookups.export_scoring_lookups(spark, small_dir, out).collect()}
+    assert counts["global_stats"] == 1 and counts["zone_flags"] == batch.zone_flags(spark, small_dir).count()
+    back = lookups.load_lookups(spark, out)
+    assert back["zone_pair_stats"].count() == counts["zone_pair_stats"]
+    assert back["zone_flags"].exceptAll(batch.zone_flags(spark, small_dir)).count() == 0
+    shutil.rmtree(f"{out}/borough_pair_stats")
+    assert lookups.load_lookups(spark, out)["borough_pair_stats"].count() == 0

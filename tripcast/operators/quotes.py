@@ -223,3 +223,85 @@ SELECT request_id, error_kind IS NULL AS valid, error_kind, error_field,
   CASE WHEN error_kind IS NULL THEN ts END AS pickup_datetime
 FROM e
 """
+
+
+def _quote_chain_sql() -> str:
+    """Reference SQL (DuckDB) of the quote chain up to the model inputs."""
+    from tripcast.operators.features import TRIP_FEATURES_SQL
+    from tripcast.operators.zones import ZONE_FLAGS_SQL
+
+    return f"""
+WITH v AS ({VALIDATE_QUOTE_REQUESTS_SQL}),
+f AS ({TRIP_FEATURES_SQL}),
+flags AS ({ZONE_FLAGS_SQL}),
+pairs AS (SELECT PULocationID, DOLocationID, round(quantile_disc(trip_distance, 0.5), 2) AS d
+          FROM f GROUP BY PULocationID, DOLocationID HAVING count(*) >= 10),
+bor AS (SELECT pz.Borough AS pb, dz.Borough AS db, round(quantile_disc(trip_distance, 0.5), 2) AS d
+        FROM f JOIN taxi_zones pz ON f.PULocationID = pz.LocationID
+               JOIN taxi_zones dz ON f.DOLocationID = dz.LocationID GROUP BY ALL),
+gstat AS (SELECT quantile_disc(trip_distance, 0.5) AS d FROM f),
+est AS (
+  SELECT v.*, v.pickup_zone AS PULocationID, v.dropoff_zone AS DOLocationID,
+    CASE WHEN p.PULocationID IS NOT NULL THEN p.d WHEN b.pb IS NOT NULL THEN b.d ELSE gstat.d END
+      AS estimated_distance,
+    CASE WHEN p.PULocationID IS NOT NULL THEN 'pair' WHEN b.pb IS NOT NULL THEN 'borough' ELSE 'global' END
+      AS distance_source,
+    pf.is_manhattan AS pu_m, df.is_manhattan AS do_m, pf.is_airport AS pu_a, df.is_airport AS do_a
+  FROM v
+  LEFT JOIN pairs p ON p.PULocationID = v.pickup_zone AND p.DOLocationID = v.dropoff_zone
+  LEFT JOIN flags pf ON pf.LocationID = v.pickup_zone
+  LEFT JOIN flags df ON df.LocationID = v.dropoff_zone
+  LEFT JOIN bor b ON b.pb = pf.borough AND b.db = df.borough
+  CROSS JOIN gstat
+),
+x AS (
+  SELECT request_id, valid, error_kind, error_field, estimated_distance, distance_source,
+    CAST(PULocationID AS DOUBLE) AS PULocationID, CAST(DOLocationID AS DOUBLE) AS DOLocationID,
+    estimated_distance AS trip_distance, CAST(passenger_count AS DOUBLE) AS passenger_count,
+    CAST(hour(pickup_datetime) AS DOUBLE) AS pickup_hour,
+    CAST(dayofweek(pickup_datetime) + 1 AS DOUBLE) AS pickup_day_of_week,
+    CAST(month(pickup_datetime) AS DOUBLE) AS pickup_month,
+    CASE WHEN dayofweek(pickup_datetime) IN (0, 6) THEN 1.0 ELSE 0.0 END AS is_weekend,
+    CASE WHEN hour(pickup_datetime) BETWEEN 7 AND 9 OR hour(pickup_datetime) BETWEEN 17 AND 19
+         THEN 1.0 ELSE 0.0 END AS is_rush_hour,
+    CAST(coalesce(pu_m, false) AS INTEGER) * 1.0 AS pickup_manhattan,
+    CAST(coalesce(do_m, false) AS INTEGER) * 1.0 AS dropoff_manhattan,
+    CAST(coalesce(pu_m OR do_m, false) AS INTEGER) * 1.0 AS manhattan_trip,
+    CAST(coalesce(pu_a OR do_a, false) AS INTEGER) * 1.0 AS is_airport_trip,
+    CASE WHEN month(pickup_datetime) IN (9, 10, 11) THEN 1.0 ELSE 0.0 END AS season_fall,
+    CASE WHEN month(pickup_datetime) IN (3, 4, 5) THEN 1.0 ELSE 0.0 END AS season_spring,
+    CASE WHEN month(pickup_datetime) IN (6, 7, 8) THEN 1.0 ELSE 0.0 END AS season_summer,
+    CASE WHEN month(pickup_datetime) IN (12, 1, 2) THEN 1.0 ELSE 0.0 END AS season_winter
+  FROM est
+)"""
+
+
+ESTIMATE_QUOTE_DISTANCE_SQL = _quote_chain_sql() + """
+SELECT request_id, CAST(PULocationID AS INTEGER) AS PULocationID, CAST(DOLocationID AS INTEGER) AS DOLocationID,
+  estimated_distance, distance_source
+FROM x WHERE valid
+"""
+
+QUOTE_FEATURES_SQL = _quote_chain_sql() + f"""
+SELECT request_id, {", ".join(MODEL_INPUTS)} FROM x WHERE valid
+"""
+
+BULK_FARE_QUOTES_SQL = (
+    _quote_chain_sql()
+    + """,
+champ AS (SELECT max(model_version) AS v FROM model_versions WHERE alias = 'champion'),
+w AS (SELECT term, weight FROM (SELECT DISTINCT model_version, term, weight FROM model_terms), champ
+      WHERE model_version = champ.v),
+wp AS (SELECT """
+    + ", ".join(
+        f"coalesce(max(CASE WHEN term = '{t}' THEN weight END), 0) AS w_{t}" for t in ("intercept",) + MODEL_INPUTS
+    )
+    + """ FROM w)
+SELECT request_id, valid, error_kind, error_field,
+  CASE WHEN valid THEN round(greatest(w_intercept"""
+    + "".join(f" + w_{t} * {t}" for t in MODEL_INPUTS)
+    + """, 3.0), 2) END AS estimated_fare_total,
+  CASE WHEN valid THEN 'USD' END AS currency
+FROM x CROSS JOIN wp
+"""
+)

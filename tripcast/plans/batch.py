@@ -225,9 +225,16 @@ def ground_truth_eval(spark, tables_dir):
     )
 
 
-def champion_challenger(spark, tables_dir):
+def champion_challenger(spark, tables_dir, lake=None):
+    """Decides whether the newest version replaces the champion, and writes
+    the model registry back with the champion alias on the decided version."""
+    from tripcast.sources.lake import run_lake
+
     t = _tables(spark, tables_dir)
-    return linear.champion_challenger(_test_inputs(spark, tables_dir), t.model_versions(), t.model_terms())
+    decision = linear.champion_challenger(_test_inputs(spark, tables_dir), t.model_versions(), t.model_terms())
+    new_champion = decision.first()["new_champion_version"]
+    (lake or run_lake(spark)).save_snapshot(linear.move_alias(t.model_versions(), new_champion), "model_versions")
+    return decision
 
 
 # Fare quotes ---------------------------------------------------------------------------

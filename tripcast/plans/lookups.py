@@ -76,6 +76,21 @@ def load_lookups(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return out
 
 
+def publish_route_stats(spark: SparkSession, tables_dir: str, lake=None) -> dict[str, DataFrame]:
+    """Saves the three route-statistics tables as snapshot tables, each
+    replacing its previous version, and returns them as stored."""
+    from tripcast.sources.lake import run_lake
+
+    lake = lake or run_lake(spark)
+    t = TripTables(spark, tables_dir)
+    feats = batch.trip_features(spark, tables_dir)
+    return {
+        "zone_pair_stats": lake.save_snapshot(routes.zone_pair_stats(feats), "zone_pair_stats"),
+        "borough_pair_stats": lake.save_snapshot(routes.borough_pair_stats(feats, t.zones()), "borough_pair_stats"),
+        "global_route_stats": lake.save_snapshot(routes.global_route_stats(feats), "global_route_stats"),
+    }
+
+
 def export_scoring_lookups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Computes the route statistics and zone flags and freezes them as files."""
     t = TripTables(spark, tables_dir)

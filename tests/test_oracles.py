@@ -42,6 +42,9 @@ CASES = {
     "estimate_quote_distance": (batch.estimate_quote_distance, quotes.ESTIMATE_QUOTE_DISTANCE_SQL),
     "quote_features": (batch.quote_features, quotes.QUOTE_FEATURES_SQL),
     "bulk_fare_quotes": (batch.bulk_fare_quotes, quotes.BULK_FARE_QUOTES_SQL),
+    "compare_fare_models": (batch.compare_fare_models, linear.COMPARE_FARE_MODELS_SQL),
+    "ground_truth_eval": (batch.ground_truth_eval, linear.GROUND_TRUTH_EVAL_SQL),
+    "conform_month_schemas": (batch.conform_month_schemas, schemas.CONFORM_MONTH_SCHEMAS_SQL),
     "route_landing_events": (batch.route_landing_events, landing.ROUTE_LANDING_EVENTS_SQL),
     "list_loaded_months": (batch.list_loaded_months, landing.LIST_LOADED_MONTHS_SQL),
     "schema_presence_matrix": (batch.schema_presence_matrix, schemas.SCHEMA_PRESENCE_MATRIX_SQL),
@@ -71,3 +74,20 @@ def test_pending_months_matches_sql(spark, small_dir):
     for day in (dt.date(2025, 9, 5), dt.date(2026, 3, 1), dt.date(2024, 6, 30)):
         got = batch.pending_months(spark, small_dir, today=day)
         assert_same_rows(got, duck_query(landing.pending_months_sql(day), small_dir))
+
+
+def test_champion_challenger_matches_sql(spark, small_dir, scratch_dir):
+    from tripcast.sources.lake import Lake
+
+    lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_cc")
+    assert_same_rows(
+        batch.champion_challenger(spark, small_dir, lake), duck_query(linear.CHAMPION_CHALLENGER_SQL, small_dir)
+    )
+
+
+def test_busiest_zones_match_sql(spark, odd_dir):
+    from tripcast.operators.questions import busiest_zones_sql
+
+    for borough, month, k in (("Manhattan", None, 1), ("  queens ", "2024-07", 5), ("Nowhere", None, 3)):
+        got = batch.busiest_zone_in_borough(spark, odd_dir, borough, month, k)
+        assert_same_rows(got, duck_query(busiest_zones_sql(borough, month, k), odd_dir))

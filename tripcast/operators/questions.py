@@ -83,3 +83,25 @@ def run_readonly_sql(spark: SparkSession, sql: str, views: dict, max_rows: int =
         message = str(err).strip().splitlines()[0][:500] if str(err).strip() else type(err).__name__
         return spark.createDataFrame([(None, f"refused: {message}")], schema)
     return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"), F.lit(None).cast("string").alias("error"))
+
+
+def busiest_zones_sql(borough: str, month: str | None = None, k: int = 1) -> str:
+    """Reference SQL (DuckDB) of the busiest zones of a borough."""
+    from tripcast.operators.features import TRIP_FEATURES_SQL
+    from tripcast.operators.zones import ZONE_FLAGS_SQL
+
+    wanted = (borough or "").strip().lower().replace("'", "''")
+    month_filter = ""
+    if month:
+        y, m = month.split("-")
+        month_filter = f"AND year(tpep_pickup_datetime) = {int(y)} AND month(tpep_pickup_datetime) = {int(m)}"
+    return f"""
+WITH f AS ({TRIP_FEATURES_SQL}), flags AS ({ZONE_FLAGS_SQL}),
+c AS (SELECT PULocationID, count(*) AS pickups FROM f
+      WHERE PULocationID IN (SELECT LocationID FROM flags WHERE lower(trim(borough)) = '{wanted}') {month_filter}
+      GROUP BY PULocationID),
+r AS (SELECT *, row_number() OVER (ORDER BY pickups DESC, PULocationID) AS zone_rank FROM c)
+SELECT CAST(zone_rank AS INTEGER) AS zone_rank, r.PULocationID,
+  (SELECT min(trim(Zone)) FROM taxi_zones z WHERE z.LocationID = r.PULocationID) AS zone_name, pickups
+FROM r WHERE zone_rank <= {int(k)}
+"""

@@ -111,3 +111,33 @@ SELECT column_name, missing_months,
   coalesce(column_name = 'cbd_congestion_fee' AND missing_months = ['2024-12'], false) AS documented
 FROM g
 """
+
+
+def _conform_sql() -> str:
+    cols = []
+    for n, t in TRIP_COLUMNS:
+        if n == "source_file":
+            cols.append("t.source_file")
+            continue
+        sql_type = {
+            "IntegerType()": "INTEGER",
+            "LongType()": "BIGINT",
+            "DoubleType()": "DOUBLE",
+            "StringType()": "VARCHAR",
+            "TimestampNTZType()": "TIMESTAMP",
+        }[repr(t)]
+        cols.append(
+            f"CASE WHEN p.source_file IS NULL OR p.has_{n.lower()} THEN CAST(t.{n} AS {sql_type}) END AS {n}"
+        )
+    flags = ", ".join(
+        f"bool_or(lower(column_name) = '{n.lower()}') AS has_{n.lower()}" for n, _ in TRIP_COLUMNS if n != "source_file"
+    )
+    return f"""
+WITH p AS (SELECT source_file, {flags} FROM file_schemas GROUP BY source_file)
+SELECT {", ".join(cols)}
+FROM trip_records t LEFT JOIN p ON t.source_file = p.source_file
+"""
+
+
+# Reference SQL (DuckDB) of the stacked months under one schema.
+CONFORM_MONTH_SCHEMAS_SQL = _conform_sql()

@@ -1,26 +1,12 @@
 """Aggregate expressions with exact or bounded-error semantics."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rank error of the sketch-based quantiles: at most ceil(n / APPROX_ACCURACY).
 APPROX_ACCURACY = 10000
 
 
-def lower_quantile(col: str, p: float) -> Column:
-    """Smallest value v with at least a share p of the non-null values <= v.
-
-    A value from the data, never interpolated; NaN ranks above every number.
-    Spark keeps one count per distinct value, so memory follows the number of
-    distinct values of a group, not its row count, and it combines map-side.
-    """
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)")
-
-
-def lower_median(col: str) -> Column:
-    return lower_quantile(col, 0.5)
-
-
 def approx_quantile(col: str, p: float) -> Column:
     """A data value whose rank is within ceil(n / 10000) of the exact one.
 
@@ -53,3 +39,65 @@ def regression_metrics(actual: str, predicted: str) -> dict[str, Column]:
         "pct_within_2usd": F.avg(F.when(abs_err <= 2.0, 1.0).otherwise(0.0)) * 100,
         "pct_within_10pct": F.avg(F.when(rel <= 0.10, 1.0).otherwise(0.0)) * 100,
     }
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: list[str],
+    values: dict[str, Column],
+    quantiles: dict[str, int | str],
+    row_count: str | None = None,
+) -> DataFrame:
+    """Exact quantiles of several measures per group, built to survive hot groups.
+
+    `quantiles` maps an output suffix to an integer percent X (the smallest
+    value v with at least X% of the group's non-null values <= v) or to
+    "median" (the mean of the two middle values for an even count). The
+    result has the keys, one column `<measure>_<suffix>` per pair, the
+    non-null count `<measure>_n`, and `row_count` (rows per group) when named.
+
+    Two stages instead of one group-wide buffer: rows are first counted per
+    (group, measure, value), combining map-side and shuffling on the value
+    too, so a group holding a third of all rows is spread over many tasks;
+    then each group's distinct values, never its raw rows, are ranked by a
+    running sum. NaN ranks above every number; nulls are ignored.
+    """
+    items = [F.struct(F.lit(name).alias("_m"), col.cast("double").alias("_v")) for name, col in values.items()]
+    if row_count:
+        items.append(F.struct(F.lit("__rows").alias("_m"), F.lit(0.0).alias("_v")))
+    long = (
+        df.select(*keys, F.explode(F.array(*items)).alias("_mv"))
+        .select(*keys, F.col("_mv._m").alias("_m"), F.col("_mv._v").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+    )
+    counts = long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys, "_m")
+    ranked = counts.withColumns(
+        {
+            "_cum": F.sum("_c").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_n": F.sum("_c").over(group),
+        }
+    )
+
+    def value_at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("_cum") >= rank, F.col("_v")))
+
+    aggs = [F.max("_n").alias("_n")]
+    for suffix, spec in quantiles.items():
+        if spec == "median":
+            lo = value_at_rank(F.expr("(_n + 1) div 2"))
+            hi = value_at_rank(F.expr("(_n + 2) div 2"))
+            aggs.append(((lo + hi) / 2).alias(f"_q_{suffix}"))
+        else:
+            aggs.append(value_at_rank(F.expr(f"(_n * {int(spec)} + 99) div 100")).alias(f"_q_{suffix}"))
+    per_measure = ranked.groupBy(*keys, "_m").agg(*aggs)
+    wide = []
+    for name in values:
+        wide.append(F.coalesce(F.max(F.when(F.col("_m") == name, F.col("_n"))), F.lit(0)).alias(f"{name}_n"))
+        for suffix in quantiles:
+            wide.append(F.max(F.when(F.col("_m") == name, F.col(f"_q_{suffix}"))).alias(f"{name}_{suffix}"))
+    if row_count:
+        wide.append(F.coalesce(F.max(F.when(F.col("_m") == "__rows", F.col("_n"))), F.lit(0)).alias(row_count))
+    if keys:
+        return per_measure.groupBy(*keys).agg(*wide)
+    return per_measure.agg(*wide)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.calendar import season_one_hot
+from tripcast.functions.stats import exact_quantiles
 from tripcast.operators.features import TRIP_FEATURES_SQL
 from tripcast.operators.profiling import PRE_TRIP_FEATURES, fare_target
 
@@ -102,20 +103,22 @@ def model_inputs(frame: DataFrame) -> DataFrame:
 def pair_median_baseline(train: DataFrame) -> DataFrame:
     """Exact interpolated median target per directed pair, plus an overall row.
 
-    The overall row has both ids null. Spark's exact median keeps one count
-    per distinct target of a group and merges them map-side, so a busy pair
-    costs memory by its distinct fares rather than its trips.
+    The overall row has both ids null. Medians are two-stage (see
+    `exact_quantiles`), so a pair with a large share of the trips is
+    counted across many tasks before its distinct fares are ranked.
     """
-    pairs = train.groupBy("PULocationID", "DOLocationID").agg(
-        F.median(TARGET).alias("median_target"), F.count(F.lit(1)).alias("train_trips")
+    keys = ["PULocationID", "DOLocationID"]
+    rows = train.filter(F.col(TARGET).isNotNull())
+    pairs = exact_quantiles(rows, keys, {"y": F.col(TARGET)}, {"median": "median"}, row_count="train_trips")
+    overall = exact_quantiles(rows, [], {"y": F.col(TARGET)}, {"median": "median"}, row_count="train_trips")
+    return pairs.select(*keys, F.col("y_median").alias("median_target"), "train_trips").unionByName(
+        overall.select(
+            F.lit(None).cast("int").alias("PULocationID"),
+            F.lit(None).cast("int").alias("DOLocationID"),
+            F.col("y_median").alias("median_target"),
+            "train_trips",
+        )
     )
-    overall = train.agg(
-        F.lit(None).cast("int").alias("PULocationID"),
-        F.lit(None).cast("int").alias("DOLocationID"),
-        F.median(TARGET).alias("median_target"),
-        F.count(F.lit(1)).alias("train_trips"),
-    )
-    return pairs.unionByName(overall)
 
 
 def baseline_predictions(test: DataFrame, baseline: DataFrame) -> DataFrame:

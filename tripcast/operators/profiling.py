@@ -4,7 +4,7 @@ distribution, outliers that cleaning keeps, nulls and orphan rows."""
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions.stats import approx_quantile, lower_quantile
+from tripcast.functions.stats import approx_quantile, exact_quantiles
 from tripcast.operators.features import TRIP_FEATURES_SQL
 
 TARGET_PERCENTILES = (25, 50, 75, 90, 99)
@@ -51,25 +51,32 @@ def rows_by_month(features: DataFrame) -> DataFrame:
     )
 
 
-def _target_summary(features: DataFrame, quantile) -> DataFrame:
-    t = features.select(fare_target().alias("_target")).filter(F.col("_target").isNotNull())
-    return t.agg(
-        F.count(F.lit(1)).alias("target_count"),
-        F.min("_target").alias("min_target"),
-        *[quantile("_target", p / 100).cast("double").alias(f"p{p}") for p in TARGET_PERCENTILES],
-        F.max("_target").alias("max_target"),
-    )
-
-
 def fare_target_summary(features: DataFrame) -> DataFrame:
-    """Count, min, lower percentiles 25/50/75/90/99 (data values) and max."""
-    return _target_summary(features, lower_quantile)
+    """Count, min, lower percentiles 25/50/75/90/99 (data values) and max.
+
+    Minimum and maximum are the values at ranks 1 and n of the same
+    two-stage ranking, so one pass over the distinct targets gives all.
+    """
+    pct = {"min": 0, **{str(p): p for p in TARGET_PERCENTILES}, "max": 100}
+    q = exact_quantiles(features, [], {"t": fare_target()}, pct)
+    return q.select(
+        F.col("t_n").alias("target_count"),
+        F.col("t_min").alias("min_target"),
+        *[F.col(f"t_{p}").alias(f"p{p}") for p in TARGET_PERCENTILES],
+        F.col("t_max").alias("max_target"),
+    )
 
 
 def fare_target_quantiles_approx(features: DataFrame) -> DataFrame:
     """As the summary, but each percentile comes from one fixed-size sketch,
     with rank error at most ceil(n / 10000); count, min and max stay exact."""
-    return _target_summary(features, approx_quantile)
+    t = features.select(fare_target().alias("_target")).filter(F.col("_target").isNotNull())
+    return t.agg(
+        F.count(F.lit(1)).alias("target_count"),
+        F.min("_target").alias("min_target"),
+        *[approx_quantile("_target", p / 100).cast("double").alias(f"p{p}") for p in TARGET_PERCENTILES],
+        F.max("_target").alias("max_target"),
+    )
 
 
 def fare_target_histogram(features: DataFrame, width: int = HISTOGRAM_WIDTH) -> DataFrame:

@@ -191,3 +191,42 @@ def test_exported_lookups_read_back_without_boroughs(spark, small_dir, scratch_d
     assert back["zone_flags"].exceptAll(batch.zone_flags(spark, small_dir)).count() == 0
     shutil.rmtree(f"{out}/borough_pair_stats")
     assert lookups.load_lookups(spark, out)["borough_pair_stats"].count() == 0
+
+
+def test_ingest_stream_restart_loads_nothing_twice(spark, small_dir, scratch_dir):
+    import os
+    import shutil
+
+    from tripcast.streaming import ingest
+
+    t = TripTables(spark, small_dir)
+    src = f"{scratch_dir}/events"
+    os.makedirs(src)
+    events = spark.read.parquet(f"{small_dir}/landing_events.parquet").orderBy("event_time", "event_id").collect()
+    half = len(events) // 2
+    schema = ingest.EVENT_SCHEMA
+    spark.createDataFrame(events[:half], schema).coalesce(1).write.parquet(f"{scratch_dir}/part1")
+    spark.createDataFrame(events[half:], schema).coalesce(1).write.parquet(f"{scratch_dir}/part2")
+    part1 = [f for f in os.listdir(f"{scratch_dir}/part1") if f.endswith(".parquet")][0]
+    part2 = [f for f in os.listdir(f"{scratch_dir}/part2") if f.endswith(".parquet")][0]
+    lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_ingest")
+    ckpt = f"{scratch_dir}/ckpt"
+    shutil.copy(f"{scratch_dir}/part1/{part1}", f"{src}/landing_events_1.parquet")
+    ingest.start_ingest(ingest.event_stream(spark, src), t.trips(), t.zones(), lake, ckpt).awaitTermination()
+    shutil.copy(f"{scratch_dir}/part2/{part2}", f"{src}/landing_events_2.parquet")
+    ingest.start_ingest(ingest.event_stream(spark, src), t.trips(), t.zones(), lake, ckpt).awaitTermination()
+    ingest.start_ingest(ingest.event_stream(spark, src), t.trips(), t.zones(), lake, ckpt).awaitTermination()
+    summary = {(r["processed_year"], r["processing_month"]): r for r in ingest.load_summary(lake).collect()}
+    one_pass = Lake(spark, f"{scratch_dir}/lake2", database="tripcast_test_ingest2")
+    once = ingest.ingest_new_files(spark, small_dir, lake=one_pass, checkpoint_dir=f"{scratch_dir}/ckpt2")
+    expected = {(r["processed_year"], r["processing_month"]): r for r in once.collect()}
+    assert summary.keys() == expected.keys()
+    for k, r in expected.items():
+        assert (summary[k]["loads"], summary[k]["status"], summary[k]["final_records"]) == (
+            r["loads"], r["status"], r["final_records"]
+        )
+    feats = batch.trip_features(spark, small_dir)
+    for (y, m), r in expected.items():
+        if r["status"] == "ok":
+            n = feats.filter((F.col("processed_year") == y) & (F.col("processing_month") == m)).count()
+            assert r["final_records"] == n

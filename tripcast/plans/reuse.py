@@ -14,3 +14,12 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else
+    unchanged so the planner joins it by shuffling. Use on a materialized
+    frame: the count is then a cheap read."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -106,3 +106,14 @@ def train_fare_models(
     train_inputs.unpersist()
     test_inputs.unpersist()
     return result
+
+
+def feature_importance(spark, tables_dir, k: int = 10, trees: int = models.FARE_TREES) -> DataFrame:
+    """The k inputs the boosted fare model relies on most, ranked."""
+    train, _ = split_frame(spark, tables_dir)
+    model = models.fit_fare_booster(fares.model_inputs(train), trees=trees)
+    ranked = models.top_importances(model, k)
+    return spark.createDataFrame(
+        [(i + 1, name, value) for i, (name, value) in enumerate(ranked)],
+        "importance_rank int, feature string, importance double",
+    )

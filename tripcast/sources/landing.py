@@ -118,3 +118,18 @@ WITH w AS (SELECT lpad(CAST(i // 12 AS VARCHAR), 4, '0') AS year, lpad(CAST(i %
 l AS ({LIST_LOADED_MONTHS_SQL})
 SELECT year, month FROM w WHERE (year, month) NOT IN (SELECT (year, month) FROM l) ORDER BY 1, 2
 """
+
+
+def list_month_dirs(spark, root: str) -> DataFrame:
+    """Distinct (year, month) of the Parquet files under `root` laid out as
+    year=YYYY/month=MM/, ascending, read from the file listing only."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
+        "recursiveFileLookup", "true"
+    ).load(root).select("path")
+    p = F.col("path")
+    return (
+        files.select(file_year(p).alias("year"), file_month(p).alias("month"))
+        .filter(F.col("year").isNotNull() & F.col("month").isNotNull())
+        .distinct()
+        .orderBy("year", "month")
+    )

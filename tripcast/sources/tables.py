@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRIP_COLUMNS = (
@@ -94,3 +95,42 @@ class TripTables:
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup as delivered: a header CSV, read with a declared schema."""
     return spark.read.csv(path, header=True, schema=ZONE_SCHEMA)
+
+
+class EmptyFile(ValueError):
+    """A monthly trip file holds no rows."""
+
+
+def read_month_file(spark: SparkSession, path: str, check_empty: bool = True) -> DataFrame:
+    """One monthly trip file, cast column by column to the stacked schema.
+
+    Files drift in type (int against bigint, double against bigint) and in
+    name case, so each file is read on its own and conformed before any
+    union; a column the file lacks becomes null. An empty file is an error.
+    """
+    df = spark.read.parquet(path)
+    present = {c.lower(): c for c in df.columns}
+    cols = []
+    for name, dtype in TRIP_COLUMNS:
+        src = present.get(name.lower())
+        if src is not None:
+            cols.append(F.col(f"`{src}`").cast(dtype).alias(name))
+        elif name == "source_file":
+            cols.append(F.lit(path).alias(name))
+        else:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+    out = df.select(*cols)
+    if check_empty and out.isEmpty():
+        raise EmptyFile(f"no rows in {path}")
+    return out
+
+
+def merge_months(frames: list[DataFrame], fill: dict | None = None) -> DataFrame:
+    """Stacks monthly frames by column name; a column absent from a month is
+    null there, or the value given in `fill`."""
+    if not frames:
+        raise ValueError("no monthly frames to merge")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.fillna(fill) if fill else out

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcast.operators import quotes
 from tripcast.plans import batch
+from tripcast.plans.reuse import broadcast_if_small, materialize
 from tripcast.sources.lake import checkpoint_root, fresh_folder, shared_root
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
@@ -22,6 +23,22 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str = "quote_req
     return spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
 
 
+# Most zone pairs a broadcast lookup may hold; zone ids bound it far below this.
+MAX_BROADCAST_PAIRS = 2_000_000
+
+
+def fixed_lookups(lookups: tuple) -> tuple:
+    """Computes the lookups once for the whole run.
+
+    A streaming query re-plans its static side every micro-batch and runs
+    without adaptive execution, so each lookup is materialized first (no
+    re-scan of the trips per batch) and the pair table is broadcast only
+    after its size is checked; beyond the limit the requests are shuffled.
+    """
+    pairs, boroughs, global_stats, flags = (materialize(df) for df in lookups)
+    return broadcast_if_small(pairs, MAX_BROADCAST_PAIRS), boroughs, global_stats, flags
+
+
 def start_quote_stream(
     requests: DataFrame,
     lookups: tuple,
@@ -51,7 +68,7 @@ def stream_fare_quotes(spark: SparkSession, tables_dir: str, sink_dir: str | Non
     quotes written by the sink."""
     sink = sink_dir or fresh_folder(shared_root(spark), "quote-stream")
     ckpt = checkpoint_dir or fresh_folder(checkpoint_root(spark), "quote-stream")
-    lookups = batch.QuoteLookups(spark, tables_dir).args()
+    lookups = fixed_lookups(batch.QuoteLookups(spark, tables_dir).args())
     weights = batch.champion_weights(spark, tables_dir)
     query = start_quote_stream(request_stream(spark, tables_dir), lookups, weights, sink, ckpt)
     query.awaitTermination()

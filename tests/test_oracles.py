@@ -91,3 +91,19 @@ def test_busiest_zones_match_sql(spark, odd_dir):
     for borough, month, k in (("Manhattan", None, 1), ("  queens ", "2024-07", 5), ("Nowhere", None, 3)):
         got = batch.busiest_zone_in_borough(spark, odd_dir, borough, month, k)
         assert_same_rows(got, duck_query(busiest_zones_sql(borough, month, k), odd_dir))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_write_jobs_match_sql(spark, small_dir, odd_dir, scratch_dir, which):
+    from tripcast.plans import curate, lookups
+    from tripcast.sources.lake import Lake
+    from tripcast.streaming import ingest
+
+    tables = small_dir if which == "small" else odd_dir
+    lake = Lake(spark, f"{scratch_dir}/lake", database=f"tripcast_test_jobs_{which}")
+    assert_same_rows(curate.backfill_months_job(spark, tables, lake), duck_query(curate.BACKFILL_STATUS_SQL, tables))
+    lake2 = Lake(spark, f"{scratch_dir}/lake2", database=f"tripcast_test_ingest_{which}")
+    got = ingest.ingest_new_files(spark, tables, lake=lake2, checkpoint_dir=f"{scratch_dir}/ckpt")
+    assert_same_rows(got, duck_query(ingest.INGEST_SUMMARY_SQL, tables))
+    counts = lookups.export_scoring_lookups(spark, tables, f"{scratch_dir}/export")
+    assert_same_rows(counts, duck_query(lookups.EXPORT_SCORING_LOOKUPS_SQL, tables))

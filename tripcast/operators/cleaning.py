@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.cleaning import is_clean_trip
 
-# Reference SQL (DuckDB) of the cleaning filter, used as a test oracle.
-CLEAN_TRIPS_SQL = """
-SELECT * FROM trip_records
-WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+# Reference SQL (DuckDB) of the cleaning condition and filter, used as test oracles.
+CLEAN_CONDITION_SQL = """
+PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
   AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
   AND trip_distance > 0 AND fare_amount > 0 AND fare_amount < 1000
   AND total_amount > 0 AND passenger_count > 0 AND passenger_count <= 6
@@ -17,6 +16,8 @@ WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
       - floor(epoch_us(tpep_pickup_datetime) / 1000000.0) < 86400
 """
 
+CLEAN_TRIPS_SQL = f"SELECT * FROM trip_records WHERE {CLEAN_CONDITION_SQL}"
+
 
 def clean_trips(trips: DataFrame) -> DataFrame:
     """Rows passing every cleaning condition, unchanged; duplicates are kept.

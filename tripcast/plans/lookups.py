@@ -102,3 +102,19 @@ def export_scoring_lookups(spark: SparkSession, tables_dir: str, out_dir: str |
     }
     target = out_dir or fresh_folder(os.path.join(shared_root(spark), "scoring_lookups"), "export")
     return export_lookups(stats, zones.zone_flags(t.zones()), target)
+
+
+def _export_counts_sql() -> str:
+    from tripcast.operators.routes import BOROUGH_PAIR_STATS_SQL, ZONE_PAIR_STATS_SQL
+    from tripcast.operators.zones import ZONE_FLAGS_SQL
+
+    return f"""
+SELECT 'zone_pair_stats' AS artifact, count(*) AS row_count FROM ({ZONE_PAIR_STATS_SQL})
+UNION ALL SELECT 'borough_pair_stats', count(*) FROM ({BOROUGH_PAIR_STATS_SQL})
+UNION ALL SELECT 'global_stats', 1
+UNION ALL SELECT 'zone_flags', count(*) FROM ({ZONE_FLAGS_SQL})
+"""
+
+
+# Reference SQL (DuckDB) of the rows each exported artifact holds.
+EXPORT_SCORING_LOOKUPS_SQL = _export_counts_sql()

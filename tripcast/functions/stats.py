@@ -71,6 +71,10 @@ def exact_quantiles(
         .filter(F.col("_v").isNotNull())
     )
     counts = long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if keys:
+        # One exchange on the group keys serves both the ranking window and
+        # the final per-group pivot; it moves distinct values, not rows.
+        counts = counts.repartition(*keys)
     group = Window.partitionBy(*keys, "_m")
     ranked = counts.withColumns(
         {

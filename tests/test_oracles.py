@@ -107,3 +107,15 @@ def test_write_jobs_match_sql(spark, small_dir, odd_dir, scratch_dir, which):
     assert_same_rows(got, duck_query(ingest.INGEST_SUMMARY_SQL, tables))
     counts = lookups.export_scoring_lookups(spark, tables, f"{scratch_dir}/export")
     assert_same_rows(counts, duck_query(lookups.EXPORT_SCORING_LOOKUPS_SQL, tables))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_route_stats_from_one_pass(spark, small_dir, odd_dir, which):
+    from tripcast.operators import routes as r
+    from tripcast.sources.tables import TripTables
+
+    tables = small_dir if which == "small" else odd_dir
+    pairs, boroughs, global_stats = r.route_stats(batch.trip_features(spark, tables), TripTables(spark, tables).zones())
+    assert_same_rows(pairs, duck_query(r.ZONE_PAIR_STATS_SQL, tables))
+    assert_same_rows(boroughs, duck_query(r.BOROUGH_PAIR_STATS_SQL, tables))
+    assert_same_rows(global_stats, duck_query(r.GLOBAL_ROUTE_STATS_SQL, tables))

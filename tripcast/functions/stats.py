@@ -41,26 +41,16 @@ def regression_metrics(actual: str, predicted: str) -> dict[str, Column]:
     }
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: list[str],
-    values: dict[str, Column],
-    quantiles: dict[str, int | str],
-    row_count: str | None = None,
+def value_counts(
+    df: DataFrame, keys: list[str], values: dict[str, Column], row_count: bool = False
 ) -> DataFrame:
-    """Exact quantiles of several measures per group, built to survive hot groups.
+    """Rows counted per (group keys, measure `_m`, value `_v`) as `_c`.
 
-    `quantiles` maps an output suffix to an integer percent X (the smallest
-    value v with at least X% of the group's non-null values <= v) or to
-    "median" (the mean of the two middle values for an even count). The
-    result has the keys, one column `<measure>_<suffix>` per pair, the
-    non-null count `<measure>_n`, and `row_count` (rows per group) when named.
-
-    Two stages instead of one group-wide buffer: rows are first counted per
-    (group, measure, value), combining map-side and shuffling on the value
-    too, so a group holding a third of all rows is spread over many tasks;
-    then each group's distinct values, never its raw rows, are ranked by a
-    running sum. NaN ranks above every number; nulls are ignored.
+    The first stage of `exact_quantiles`, useful on its own because counts
+    roll up: summing `_c` over coarser keys gives the counts of a coarser
+    grouping without reading the rows again. Counting combines map-side and
+    shuffles on the value too, so a group holding a third of all rows is
+    spread over many tasks. With `row_count`, a measure `__rows` counts rows.
     """
     items = [F.struct(F.lit(name).alias("_m"), col.cast("double").alias("_v")) for name, col in values.items()]
     if row_count:
@@ -70,7 +60,27 @@ def exact_quantiles(
         .select(*keys, F.col("_mv._m").alias("_m"), F.col("_mv._v").alias("_v"))
         .filter(F.col("_v").isNotNull())
     )
-    counts = long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return long.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def rollup_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Value counts re-aggregated to the given (coarser) keys."""
+    return counts.groupBy(*keys, "_m", "_v").agg(F.sum("_c").alias("_c"))
+
+
+def rank_quantiles(
+    counts: DataFrame,
+    keys: list[str],
+    names: list[str],
+    quantiles: dict[str, int | str],
+    row_count: str | None = None,
+) -> DataFrame:
+    """Quantiles from value counts: keys, `<measure>_<suffix>`, `<measure>_n`,
+    and `row_count` when named (counts made with `row_count=True`).
+
+    Each group's distinct values, never its rows, are ranked by a running
+    sum; NaN ranks above every number.
+    """
     if keys:
         # One exchange on the group keys serves both the ranking window and
         # the final per-group pivot; it moves distinct values, not rows.
@@ -96,7 +106,7 @@ def exact_quantiles(
             aggs.append(value_at_rank(F.expr(f"(_n * {int(spec)} + 99) div 100")).alias(f"_q_{suffix}"))
     per_measure = ranked.groupBy(*keys, "_m").agg(*aggs)
     wide = []
-    for name in values:
+    for name in names:
         wide.append(F.coalesce(F.max(F.when(F.col("_m") == name, F.col("_n"))), F.lit(0)).alias(f"{name}_n"))
         for suffix in quantiles:
             wide.append(F.max(F.when(F.col("_m") == name, F.col(f"_q_{suffix}"))).alias(f"{name}_{suffix}"))
@@ -105,3 +115,26 @@ def exact_quantiles(
     if keys:
         return per_measure.groupBy(*keys).agg(*wide)
     return per_measure.agg(*wide)
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: list[str],
+    values: dict[str, Column],
+    quantiles: dict[str, int | str],
+    row_count: str | None = None,
+) -> DataFrame:
+    """Exact quantiles of several measures per group, built to survive hot groups.
+
+    `quantiles` maps an output suffix to an integer percent X (the smallest
+    value v with at least X% of the group's non-null values <= v) or to
+    "median" (the mean of the two middle values for an even count). The
+    result has the keys, one column `<measure>_<suffix>` per pair, the
+    non-null count `<measure>_n`, and `row_count` (rows per group) when named.
+
+    Two stages instead of one group-wide buffer: `value_counts`, which
+    spreads a hot group over many tasks, then `rank_quantiles` over each
+    group's distinct values. Nulls are ignored.
+    """
+    counts = value_counts(df, keys, values, row_count=bool(row_count))
+    return rank_quantiles(counts, keys, list(values), quantiles, row_count)

@@ -246,9 +246,7 @@ class QuoteLookups:
     def __init__(self, spark, tables_dir):
         t = _tables(spark, tables_dir)
         feats = trip_features(spark, tables_dir)
-        self.pairs = routes.zone_pair_stats(feats)
-        self.boroughs = routes.borough_pair_stats(feats, t.zones())
-        self.global_stats = routes.global_route_stats(feats)
+        self.pairs, self.boroughs, self.global_stats = routes.route_stats(feats, t.zones(), keep=materialize)
         self.flags = zones.zone_flags(t.zones())
 
     def args(self):

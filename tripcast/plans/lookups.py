@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import routes, zones
 from tripcast.plans import batch
+from tripcast.plans.reuse import materialize
 from tripcast.sources.lake import fresh_folder, shared_root
 from tripcast.sources.tables import TripTables
 
@@ -83,23 +84,23 @@ def publish_route_stats(spark: SparkSession, tables_dir: str, lake=None) -> dict
 
     lake = lake or run_lake(spark)
     t = TripTables(spark, tables_dir)
-    feats = batch.trip_features(spark, tables_dir)
+    pairs, boroughs, global_stats = routes.route_stats(
+        batch.trip_features(spark, tables_dir), t.zones(), keep=materialize
+    )
     return {
-        "zone_pair_stats": lake.save_snapshot(routes.zone_pair_stats(feats), "zone_pair_stats"),
-        "borough_pair_stats": lake.save_snapshot(routes.borough_pair_stats(feats, t.zones()), "borough_pair_stats"),
-        "global_route_stats": lake.save_snapshot(routes.global_route_stats(feats), "global_route_stats"),
+        "zone_pair_stats": lake.save_snapshot(pairs, "zone_pair_stats"),
+        "borough_pair_stats": lake.save_snapshot(boroughs, "borough_pair_stats"),
+        "global_route_stats": lake.save_snapshot(global_stats, "global_route_stats"),
     }
 
 
 def export_scoring_lookups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Computes the route statistics and zone flags and freezes them as files."""
     t = TripTables(spark, tables_dir)
-    feats = batch.trip_features(spark, tables_dir)
-    stats = {
-        "zone_pair_stats": routes.zone_pair_stats(feats),
-        "borough_pair_stats": routes.borough_pair_stats(feats, t.zones()),
-        "global_stats": routes.global_route_stats(feats),
-    }
+    pairs, boroughs, global_stats = routes.route_stats(
+        batch.trip_features(spark, tables_dir), t.zones(), keep=materialize
+    )
+    stats = {"zone_pair_stats": pairs, "borough_pair_stats": boroughs, "global_stats": global_stats}
     target = out_dir or fresh_folder(os.path.join(shared_root(spark), "scoring_lookups"), "export")
     return export_lookups(stats, zones.zone_flags(t.zones()), target)
 

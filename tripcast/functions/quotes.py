@@ -17,14 +17,21 @@ DEFAULT_PASSENGERS = 1
 DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
 
 
+def body_text(body: Column) -> Column:
+    """The body as JSON text: a null or empty body means {}."""
+    return F.when(body.isNull() | (body == ""), F.lit("{}")).otherwise(body)
+
+
 def parsed_body(body: Column) -> Column:
-    """VARIANT of the body; a null or empty body means {}; bad JSON is null."""
-    text = F.when(body.isNull() | (body == ""), F.lit("{}")).otherwise(body)
-    return F.try_parse_json(text)
+    """VARIANT of the body; bad JSON is null."""
+    return F.try_parse_json(body_text(body))
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def is_object_text(text: Column) -> Column:
+    """For text that parses as JSON: whether it is an object. Valid JSON
+    whose first non-blank character is '{' can only be an object, which
+    avoids walking a large parsed body to learn its type."""
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def field(v: Column, name: str) -> Column:
@@ -32,58 +39,65 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def is_present(v: Column, name: str) -> Column:
-    return field(v, name).isNotNull()
+FIELDS = ("pickup_zone", "dropoff_zone", "pickup_datetime", "passenger_count")
+
+
+def field_columns(v: Column) -> dict[str, Column]:
+    """Per field: its variant (`_f_<name>`) and its variant type (`_t_<name>`),
+    extracted once per request so the rules below only read small values."""
+    out = {}
+    for name in FIELDS:
+        out[f"_f_{name}"] = field(v, name)
+    return out
+
 
+def type_columns() -> dict[str, Column]:
+    return {f"_t_{name}": F.schema_of_variant(F.col(f"_f_{name}")) for name in FIELDS}
 
-def int_in_range(v: Column, name: str, lo: int, hi: int) -> Column:
+
+def int_in_range(name: str, lo: int, hi: int) -> Column:
     """True when the field is a JSON integer within [lo, hi]."""
-    f = field(v, name)
-    value = F.try_variant_get(f, "$", "bigint")
-    return F.coalesce((F.schema_of_variant(f) == "BIGINT") & value.between(lo, hi), F.lit(False))
+    value = F.try_variant_get(F.col(f"_f_{name}"), "$", "bigint")
+    return F.coalesce((F.col(f"_t_{name}") == "BIGINT") & value.between(lo, hi), F.lit(False))
 
 
-def int_value(v: Column, name: str) -> Column:
-    return F.try_variant_get(field(v, name), "$", "int")
+def int_value(name: str) -> Column:
+    return F.try_variant_get(F.col(f"_f_{name}"), "$", "int")
 
 
-def pickup_time(v: Column) -> Column:
+def pickup_time() -> Column:
     """The pickup time as a wall-clock timestamp, or null when it is not a
     real calendar time written as the pattern requires."""
-    f = field(v, "pickup_datetime")
-    text = F.when(F.schema_of_variant(f) == "STRING", F.try_variant_get(f, "$", "string"))
+    text = F.when(
+        F.col("_t_pickup_datetime") == "STRING", F.try_variant_get(F.col("_f_pickup_datetime"), "$", "string")
+    )
     part = [F.regexp_extract(text, DATETIME_PATTERN, i) for i in range(1, 7)]
     matches = F.coalesce(text.rlike(DATETIME_PATTERN), F.lit(False))
-    ts = F.try_make_timestamp_ntz(
-        part[0].cast("int"),
-        part[1].cast("int"),
-        part[2].cast("int"),
-        part[3].cast("int"),
-        part[4].cast("int"),
-        part[5].cast("int"),
-    )
+    ts = F.try_make_timestamp_ntz(*[p.cast("int") for p in part])
     return F.when(matches & (part[5].cast("int") < 60), ts)
 
 
-def first_error(v: Column) -> tuple[Column, Column]:
-    """(error_kind, error_field) of the first failing rule, nulls when valid."""
-    kind = F.when(v.isNull(), F.lit("invalid_json"))
-    name = F.when(v.isNull(), F.lit(None).cast("string"))
-    obj = is_object(v)
+def first_error(parsed: Column, is_object: Column) -> tuple[Column, Column]:
+    """(error_kind, error_field) of the first failing rule, nulls when valid.
+
+    Reads the columns made by `field_columns` and `type_columns`.
+    """
+    kind = F.when(parsed.isNull(), F.lit("invalid_json"))
+    name = F.when(parsed.isNull(), F.lit(None).cast("string"))
     for f in REQUIRED_FIELDS:
-        missing = ~obj | ~is_present(v, f)
+        missing = ~is_object | F.col(f"_f_{f}").isNull()
         kind = kind.when(missing, F.lit("missing"))
         name = name.when(missing, F.lit(f))
     for f in ("pickup_zone", "dropoff_zone"):
-        bad = ~int_in_range(v, f, MIN_ZONE, MAX_ZONE)
+        bad = ~int_in_range(f, MIN_ZONE, MAX_ZONE)
         kind = kind.when(bad, F.lit("bad_value"))
         name = name.when(bad, F.lit(f))
-    bad_passengers = is_present(v, "passenger_count") & ~int_in_range(
-        v, "passenger_count", MIN_PASSENGERS, MAX_PASSENGERS
+    bad_passengers = F.col("_f_passenger_count").isNotNull() & ~int_in_range(
+        "passenger_count", MIN_PASSENGERS, MAX_PASSENGERS
     )
     kind = kind.when(bad_passengers, F.lit("bad_value"))
     name = name.when(bad_passengers, F.lit("passenger_count"))
-    bad_time = pickup_time(v).isNull()
+    bad_time = F.col("_pickup_ts").isNull()
     kind = kind.when(bad_time, F.lit("bad_value"))
     name = name.when(bad_time, F.lit("pickup_datetime"))
     return kind, name

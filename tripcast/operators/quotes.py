@@ -22,25 +22,32 @@ CURRENCY = "USD"
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: the first failing rule, or the parsed request."""
-    v = F.col("_v")
-    kind, name = rules.first_error(v)
-    checked = requests.select("request_id", rules.parsed_body(F.col("body")).alias("_v")).select(
-        "request_id", "_v", kind.alias("error_kind"), name.alias("error_field")
+    """One row per request: the first failing rule, or the parsed request.
+
+    Each body is parsed once; the four fields and their types are then
+    extracted once per request, and every rule reads those small values.
+    """
+    text = rules.body_text(F.col("body"))
+    parsed = requests.select(
+        "request_id", F.try_parse_json(text).alias("_v"), rules.is_object_text(text).alias("_obj")
     )
+    fields = parsed.select("request_id", "_v", "_obj", *[c.alias(n) for n, c in rules.field_columns(F.col("_v")).items()])
+    typed = fields.withColumns(rules.type_columns())
+    typed = typed.withColumn("_pickup_ts", rules.pickup_time())
+    kind, name = rules.first_error(F.col("_v"), F.col("_obj"))
+    checked = typed.withColumns({"error_kind": kind, "error_field": name})
     valid = F.col("error_kind").isNull()
     return checked.select(
         "request_id",
         valid.alias("valid"),
         "error_kind",
         "error_field",
-        F.when(valid, rules.int_value(v, "pickup_zone")).alias("pickup_zone"),
-        F.when(valid, rules.int_value(v, "dropoff_zone")).alias("dropoff_zone"),
-        F.when(
-            valid,
-            F.coalesce(rules.int_value(v, "passenger_count"), F.lit(rules.DEFAULT_PASSENGERS)),
-        ).alias("passenger_count"),
-        F.when(valid, rules.pickup_time(v)).alias("pickup_datetime"),
+        F.when(valid, rules.int_value("pickup_zone")).alias("pickup_zone"),
+        F.when(valid, rules.int_value("dropoff_zone")).alias("dropoff_zone"),
+        F.when(valid, F.coalesce(rules.int_value("passenger_count"), F.lit(rules.DEFAULT_PASSENGERS))).alias(
+            "passenger_count"
+        ),
+        F.when(valid, F.col("_pickup_ts")).alias("pickup_datetime"),
     )
 
 

@@ -1,25 +1,34 @@
 """Computing an intermediate result once when several later steps read it."""
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Computes `df` once for several later uses.
 
     With a checkpoint folder on shared storage (spark.checkpoint.dir) the
-    result is written there and its lineage is cut, so a lost executor never
-    replays the upstream scan; without one it is kept in executor memory,
-    spilling to disk.
+    result is written there as a Parquet table, in a new folder per call, and
+    read back: the lineage is cut, so a lost executor never replays the
+    upstream scan, and the input is computed only once (an eager RDD
+    checkpoint would compute it twice). Without one it is kept in executor
+    memory, spilling to disk.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        return df.persist()
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    path = f"{root.rstrip('/')}/tables/{stamp}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """`df` marked for broadcast when it has at most `max_rows` rows, else
     unchanged so the planner joins it by shuffling. Use on a materialized
     frame: the count is then a cheap read."""
-    from pyspark.sql import functions as F
-
     return F.broadcast(df) if df.count() <= max_rows else df

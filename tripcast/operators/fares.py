@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.calendar import season_one_hot
-from tripcast.functions.stats import exact_quantiles
+from tripcast.functions.stats import rank_quantiles, rollup_counts, value_counts
 from tripcast.operators.features import TRIP_FEATURES_SQL
 from tripcast.operators.profiling import PRE_TRIP_FEATURES, fare_target
 
@@ -100,17 +100,22 @@ def model_inputs(frame: DataFrame) -> DataFrame:
     )
 
 
-def pair_median_baseline(train: DataFrame) -> DataFrame:
+def pair_median_baseline(train: DataFrame, keep=None) -> DataFrame:
     """Exact interpolated median target per directed pair, plus an overall row.
 
-    The overall row has both ids null. Medians are two-stage (see
-    `exact_quantiles`), so a pair with a large share of the trips is
-    counted across many tasks before its distinct fares are ranked.
+    The overall row has both ids null. Train targets are counted once per
+    (pair, value), which spreads a pair holding many of the trips over many
+    tasks; the overall counts are the pair counts summed, so the trips are
+    read once for both. `keep` (for example `materialize`) is applied to
+    those counts, which both medians then read.
     """
     keys = ["PULocationID", "DOLocationID"]
     rows = train.filter(F.col(TARGET).isNotNull())
-    pairs = exact_quantiles(rows, keys, {"y": F.col(TARGET)}, {"median": "median"}, row_count="train_trips")
-    overall = exact_quantiles(rows, [], {"y": F.col(TARGET)}, {"median": "median"}, row_count="train_trips")
+    counts = value_counts(rows, keys, {"y": F.col(TARGET)}, row_count=True)
+    if keep is not None:
+        counts = keep(counts)
+    pairs = rank_quantiles(counts, keys, ["y"], {"median": "median"}, row_count="train_trips")
+    overall = rank_quantiles(rollup_counts(counts, []), [], ["y"], {"median": "median"}, row_count="train_trips")
     return pairs.select(*keys, F.col("y_median").alias("median_target"), "train_trips").unionByName(
         overall.select(
             F.lit(None).cast("int").alias("PULocationID"),

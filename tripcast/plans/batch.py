@@ -150,7 +150,9 @@ def sample_training_rows(spark, tables_dir, fraction: float = 0.2, seed: int = 4
 
 
 def fare_holdout_split(spark, tables_dir, as_of: dt.datetime | None = None, check: bool = True):
-    split = fares.holdout_split(fare_model_frame(spark, tables_dir), as_of)
+    """Fare rows with their split; written once, since the size check, the
+    baseline and the scoring all read it."""
+    split = materialize(fares.holdout_split(fare_model_frame(spark, tables_dir), as_of))
     if check:
         fares.check_split_sizes(split)
     return split
@@ -176,7 +178,7 @@ def pair_median_baseline(spark, tables_dir):
 
 def baseline_fare_predictions(spark, tables_dir):
     train, test = _train_test(spark, tables_dir)
-    return fares.baseline_predictions(test, fares.pair_median_baseline(train))
+    return fares.baseline_predictions(test, fares.pair_median_baseline(train, keep=materialize))
 
 
 def unseen_pair_rate(spark, tables_dir):
@@ -199,7 +201,7 @@ def fare_model_metrics(spark, tables_dir):
 def compare_fare_models(spark, tables_dir):
     t = _tables(spark, tables_dir)
     train, test = _train_test(spark, tables_dir)
-    base = fares.baseline_predictions(test, fares.pair_median_baseline(train))
+    base = fares.baseline_predictions(test, fares.pair_median_baseline(train, keep=materialize))
     return linear.compare_with_baseline(fares.model_inputs(test), base, linear.load_weights(t.model_terms()))
 
 

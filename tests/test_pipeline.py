@@ -230,3 +230,19 @@ def test_ingest_stream_restart_loads_nothing_twice(spark, small_dir, scratch_dir
         if r["status"] == "ok":
             n = feats.filter((F.col("processed_year") == y) & (F.col("processing_month") == m)).count()
             assert r["final_records"] == n
+
+
+def test_month_cleaned_away_empties_its_partition(spark, small_dir, scratch_dir):
+    t = TripTables(spark, small_dir)
+    lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_empty")
+    curate.curate_month(t.trips(), t.zones(), lake, "2024", "05")
+    assert lake.features().filter("processing_month = '05'").count() > 0
+    # The same month delivered again with every fare zeroed: nothing passes cleaning.
+    zeroed = t.trips().withColumn(
+        "fare_amount", F.when(F.col("tip_amount").isNull() | F.col("tip_amount").isNotNull(), 0.0)
+    )
+    run = curate.curate_month(zeroed, t.zones(), lake, "2024", "05")
+    assert run.final_records == 0 and run.initial_records > 0
+    assert lake.features().filter("processing_month = '05'").count() == 0
+    status = curate.curate_months(zeroed, t.zones(), lake, [("2024", "06")])
+    assert status[("2024", "06")][0] == "ok" and status[("2024", "06")][2] == 0

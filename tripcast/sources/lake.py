@@ -89,6 +89,18 @@ class Lake:
         self.spark.sql(f"ALTER TABLE {self.qualified(FEATURE_TABLE)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.qualified(FEATURE_TABLE)}")
 
+    def empty_month(self, schema: T.StructType, year: str, month: str) -> None:
+        """Replaces one month's partition with an empty one.
+
+        Dynamic overwrite only replaces partitions that receive rows, so a
+        month whose every row was rejected would otherwise keep its old
+        rows; its partition folder is overwritten with an empty file set."""
+        data_fields = [f for f in schema.fields if f.name not in PARTITION_COLUMNS]
+        empty = self.spark.createDataFrame([], T.StructType(data_fields))
+        target = f"{self.path(FEATURE_TABLE)}/processed_year={year}/processing_month={month}"
+        empty.write.mode("overwrite").parquet(target)
+        self.spark.sql(f"REFRESH TABLE {self.qualified(FEATURE_TABLE)}")
+
     def features(self) -> DataFrame:
         return self.table(FEATURE_TABLE)
 

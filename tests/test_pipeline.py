@@ -246,3 +246,22 @@ def test_month_cleaned_away_empties_its_partition(spark, small_dir, scratch_dir)
     assert lake.features().filter("processing_month = '05'").count() == 0
     status = curate.curate_months(zeroed, t.zones(), lake, [("2024", "06")])
     assert status[("2024", "06")][0] == "ok" and status[("2024", "06")][2] == 0
+
+
+def test_approx_pair_medians_within_rank_bound(spark, small_dir):
+    feats = batch.trip_features(spark, small_dir)
+    approx = {(r["PULocationID"], r["DOLocationID"]): r for r in batch.zone_pair_stats_approx(spark, small_dir).collect()}
+    exact = {(r["PULocationID"], r["DOLocationID"]): r for r in batch.zone_pair_stats(spark, small_dir).collect()}
+    assert approx.keys() == exact.keys()
+    tolls = {}
+    for r in feats.select("PULocationID", "DOLocationID", "tolls_amount").collect():
+        tolls.setdefault((r[0], r[1]), []).append(r[2])
+    for key, vals in tolls.items():
+        vals = sorted(v for v in vals if v is not None)
+        if not vals:
+            continue
+        n = len(vals)
+        target = math.ceil(n / 2)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == approx[key]["median_tolls"]]
+        assert any(abs(r - target) <= math.ceil(n / 10000) for r in ranks), key
+        assert approx[key]["trip_count"] == exact[key]["trip_count"]

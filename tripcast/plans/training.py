@@ -82,8 +82,8 @@ def train_fare_models(
     """
     lake = lake or run_lake(spark)
     train, test = split_frame(spark, tables_dir, fraction, seed)
-    train_inputs = fares.model_inputs(train).persist()
-    test_inputs = fares.model_inputs(test).filter(F.col(fares.TARGET).isNotNull()).persist()
+    train_inputs = materialize(fares.model_inputs(train))
+    test_inputs = materialize(fares.model_inputs(test).filter(F.col(fares.TARGET).isNotNull()))
     base = fares.baseline_predictions(test, fares.pair_median_baseline(train))
     ridge = models.fit_ridge(train_inputs, alpha)
     booster = models.fit_fare_booster(train_inputs, trees=trees)
@@ -103,8 +103,6 @@ def train_fare_models(
     lake.save_snapshot(registered, "model_runs")
     lake.save_snapshot(registered.filter(F.col("eligible")), "model_candidates")
     lake.save_snapshot(models.weights_frame(spark, ridge), "ridge_weights")
-    train_inputs.unpersist()
-    test_inputs.unpersist()
     return result
 
 

@@ -4,7 +4,6 @@ here, including the cases the quoting service is known to receive."""
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from tripcast.operators import quotes
 from tripcast.operators.linear import linear_prediction

@@ -32,18 +32,22 @@ def trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_trips(spark, tables_dir):
+    """Trip records that pass the cleaning conditions, unchanged."""
     return cleaning.clean_trips(_tables(spark, tables_dir).trips())
 
 
 def month_cleaning_report(spark, tables_dir):
+    """Rows before and after cleaning, and the share kept, per monthly file."""
     return cleaning.month_cleaning_report(_tables(spark, tables_dir).trips())
 
 
 def feature_validation_report(spark, tables_dir):
+    """Nulls and implausible values among the derived features; rows are never dropped."""
     return features.validate_features(trip_features(spark, tables_dir))
 
 
 def zone_flags(spark, tables_dir):
+    """Per zone id: Manhattan, airport and borough."""
     return zones.zone_flags(_tables(spark, tables_dir).zones())
 
 
@@ -51,18 +55,22 @@ def zone_flags(spark, tables_dir):
 
 
 def zone_pair_stats(spark, tables_dir):
+    """Per directed zone pair: median distance, tolls and fare, trip count, reliability."""
     return routes.zone_pair_stats(trip_features(spark, tables_dir))
 
 
 def zone_pair_stats_approx(spark, tables_dir):
+    """Zone-pair statistics with sketch medians, for very long histories."""
     return routes.zone_pair_stats(trip_features(spark, tables_dir), exact=False)
 
 
 def borough_pair_stats(spark, tables_dir):
+    """Per borough pair: median distance and tolls, and trip count; the fallback for rare pairs."""
     return routes.borough_pair_stats(trip_features(spark, tables_dir), _tables(spark, tables_dir).zones())
 
 
 def global_route_stats(spark, tables_dir):
+    """Overall median distance and tolls; the last fallback for quotes."""
     return routes.global_route_stats(trip_features(spark, tables_dir))
 
 
@@ -70,38 +78,47 @@ def global_route_stats(spark, tables_dir):
 
 
 def rows_by_month(spark, tables_dir):
+    """Feature rows per processing month, in order, orphans first."""
     return profiling.rows_by_month(trip_features(spark, tables_dir))
 
 
 def fare_target_summary(spark, tables_dir):
+    """Count, extremes and percentiles of the fare without tip."""
     return profiling.fare_target_summary(trip_features(spark, tables_dir))
 
 
 def fare_target_quantiles_approx(spark, tables_dir):
+    """The same percentiles from a sketch with bounded rank error."""
     return profiling.fare_target_quantiles_approx(trip_features(spark, tables_dir))
 
 
 def fare_target_histogram(spark, tables_dir):
+    """Trips per five-dollar bucket of the fare without tip."""
     return profiling.fare_target_histogram(trip_features(spark, tables_dir))
 
 
 def outlier_counts(spark, tables_dir):
+    """Trips breaking each plausibility rule that cleaning keeps."""
     return profiling.outlier_counts(trip_features(spark, tables_dir))
 
 
 def outlier_samples(spark, tables_dir):
+    """Up to twenty example trips per plausibility rule, most extreme first."""
     return profiling.outlier_samples(trip_features(spark, tables_dir))
 
 
 def feature_null_profile(spark, tables_dir):
+    """Null count of each pre-trip fare-model feature."""
     return profiling.feature_null_profile(trip_features(spark, tables_dir))
 
 
 def orphan_profile(spark, tables_dir):
+    """Rows without a processing month, by pickup month; the twenty largest groups."""
     return profiling.orphan_profile(trip_features(spark, tables_dir))
 
 
 def nonpositive_target_count(spark, tables_dir):
+    """Trips whose fare without tip is zero or negative, and those without a tip value."""
     return profiling.nonpositive_target_count(trip_features(spark, tables_dir))
 
 
@@ -109,6 +126,7 @@ def nonpositive_target_count(spark, tables_dir):
 
 
 def hourly_pickup_demand(spark, tables_dir, as_of: dt.datetime | None = None):
+    """Pickups per zone and clock hour."""
     return demand.hourly_pickup_demand(trip_features(spark, tables_dir), as_of)
 
 
@@ -123,18 +141,22 @@ def trim_demand_history(spark, tables_dir, as_of: dt.datetime | None = None):
 
 
 def dense_demand_grid(spark, tables_dir, as_of: dt.datetime | None = None):
+    """The recent hourly series as a dense zone-by-hour grid; missing hours are zero."""
     return demand.dense_grid(trim_demand_history(spark, tables_dir, as_of))
 
 
 def demand_features(spark, tables_dir, as_of: dt.datetime | None = None):
+    """Calendar parts, lags and last week's mean for every zone-hour of the grid."""
     return demand.demand_features(dense_demand_grid(spark, tables_dir, as_of))
 
 
 def seasonal_naive_demand(spark, tables_dir, as_of: dt.datetime | None = None):
+    """Error of forecasting each hour of the last week by the same hour a week earlier."""
     return demand.seasonal_naive(materialize(demand_features(spark, tables_dir, as_of)))
 
 
 def next_week_frame(spark, tables_dir, as_of: dt.datetime | None = None):
+    """Each zone's last week of features moved seven days on, for forecasting."""
     return demand.next_week_frame(demand_features(spark, tables_dir, as_of))
 
 
@@ -142,10 +164,12 @@ def next_week_frame(spark, tables_dir, as_of: dt.datetime | None = None):
 
 
 def fare_model_frame(spark, tables_dir):
+    """Fare without tip, pickup time and the fourteen pre-trip features per trip."""
     return fares.fare_model_frame(trip_features(spark, tables_dir))
 
 
 def sample_training_rows(spark, tables_dir, fraction: float = 0.2, seed: int = 42):
+    """A seeded Bernoulli sample of the fare-model frame."""
     return fares.sample_rows(fare_model_frame(spark, tables_dir), fraction, seed)
 
 
@@ -159,10 +183,12 @@ def fare_holdout_split(spark, tables_dir, as_of: dt.datetime | None = None, chec
 
 
 def latest_month_rows(spark, tables_dir):
+    """Feature rows of the newest processing month."""
     return fares.latest_month_rows(trip_features(spark, tables_dir))
 
 
 def fare_model_inputs(spark, tables_dir):
+    """The seventeen numeric fare-model inputs per trip."""
     return fares.model_inputs(fare_model_frame(spark, tables_dir))
 
 
@@ -172,16 +198,19 @@ def _train_test(spark, tables_dir):
 
 
 def pair_median_baseline(spark, tables_dir):
+    """The naive fare model: median training fare per zone pair and overall."""
     train, _ = _train_test(spark, tables_dir)
     return fares.pair_median_baseline(train)
 
 
 def baseline_fare_predictions(spark, tables_dir):
+    """Each test trip's fare as the naive model predicts it."""
     train, test = _train_test(spark, tables_dir)
     return fares.baseline_predictions(test, fares.pair_median_baseline(train, keep=materialize))
 
 
 def unseen_pair_rate(spark, tables_dir):
+    """Share of test trips on zone pairs absent from training."""
     return fares.unseen_pair_rate(baseline_fare_predictions(spark, tables_dir))
 
 
@@ -194,11 +223,13 @@ def _test_inputs(spark, tables_dir):
 
 
 def fare_model_metrics(spark, tables_dir):
+    """Accuracy of every registered linear fare model on the test month."""
     t = _tables(spark, tables_dir)
     return linear.model_metrics(_test_inputs(spark, tables_dir), linear.load_weights(t.model_terms()))
 
 
 def compare_fare_models(spark, tables_dir):
+    """Registered models against the naive model on the test month, with the 10% gate."""
     t = _tables(spark, tables_dir)
     train, test = _train_test(spark, tables_dir)
     base = fares.baseline_predictions(test, fares.pair_median_baseline(train, keep=materialize))
@@ -256,15 +287,18 @@ class QuoteLookups:
 
 
 def validate_quote_requests(spark, tables_dir):
+    """The first failing rule of each raw quote request, or its parsed fields."""
     return quotes.validate_requests(_tables(spark, tables_dir).quote_requests())
 
 
 def estimate_quote_distance(spark, tables_dir):
+    """Estimated distance of each valid quote and the tier it came from."""
     validated = validate_quote_requests(spark, tables_dir)
     return quotes.quote_distances(validated, *QuoteLookups(spark, tables_dir).args())
 
 
 def quote_features(spark, tables_dir):
+    """The seventeen model inputs of each valid quote, built as in training."""
     validated = validate_quote_requests(spark, tables_dir)
     return quotes.quote_features(validated, *QuoteLookups(spark, tables_dir).args())
 
@@ -278,6 +312,7 @@ def champion_weights(spark, tables_dir, model_version: int | None = None) -> dic
 
 
 def bulk_fare_quotes(spark, tables_dir, model_version: int | None = None):
+    """A priced quote or an error for every request, with the champion model."""
     weights = champion_weights(spark, tables_dir, model_version)
     validated = validate_quote_requests(spark, tables_dir)
     return quotes.price_quotes(validated, *QuoteLookups(spark, tables_dir).args(), weights)
@@ -287,10 +322,12 @@ def bulk_fare_quotes(spark, tables_dir, model_version: int | None = None):
 
 
 def route_landing_events(spark, tables_dir):
+    """Whether each storage event names a monthly trip file to process."""
     return landing.route_events(_tables(spark, tables_dir).landing_events())
 
 
 def list_loaded_months(spark, tables_dir):
+    """Months present in the trip records, ascending."""
     return landing.loaded_months(_tables(spark, tables_dir).trips())
 
 
@@ -301,20 +338,24 @@ def default_run_date(spark, tables_dir) -> dt.date:
 
 
 def pending_months(spark, tables_dir, today: dt.date | None = None, months: int = 18, lag: int = 2):
+    """Months of the recent history window not loaded yet."""
     day = today or default_run_date(spark, tables_dir)
     return landing.pending_months(_tables(spark, tables_dir).trips(), day, months, lag)
 
 
 def conform_month_schemas(spark, tables_dir):
+    """All trips under one schema; a column a month's file lacks is null."""
     t = _tables(spark, tables_dir)
     return schemas.conform_months(t.trips(), t.file_schemas())
 
 
 def schema_presence_matrix(spark, tables_dir):
+    """Which columns each monthly file has, from the footers."""
     return schemas.presence_matrix(_tables(spark, tables_dir).file_schemas())
 
 
 def schema_gap_audit(spark, tables_dir, known_gaps=None, enforce: bool = False):
+    """Columns missing from some months, checked against the documented gaps."""
     gaps = schemas.schema_gaps(_tables(spark, tables_dir).file_schemas(), known_gaps)
     return schemas.enforce_known_gaps(gaps) if enforce else gaps
 
@@ -323,10 +364,12 @@ def schema_gap_audit(spark, tables_dir, known_gaps=None, enforce: bool = False):
 
 
 def zone_name_lookup(spark, tables_dir, q: str = "airport"):
+    """Zones whose name contains a typed place name."""
     return zones.zone_name_lookup(_tables(spark, tables_dir).zones(), q)
 
 
 def busiest_zone_in_borough(spark, tables_dir, borough: str = "Manhattan", month: str | None = None, k: int = 1):
+    """The busiest pickup zones of a borough, overall or in one month."""
     t = _tables(spark, tables_dir)
     return busiest_zones(trip_features(spark, tables_dir), t.zones(), borough, month, k)
 

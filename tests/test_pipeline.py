@@ -265,3 +265,53 @@ def test_approx_pair_medians_within_rank_bound(spark, small_dir):
         ranks = [i + 1 for i, v in enumerate(vals) if v == approx[key]["median_tolls"]]
         assert any(abs(r - target) <= math.ceil(n / 10000) for r in ranks), key
         assert approx[key]["trip_count"] == exact[key]["trip_count"]
+
+
+def test_demand_model_forecast_and_top_zones(spark, small_dir, scratch_dir):
+    from tripcast.plans import forecasting
+
+    lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_demand")
+    run = forecasting.train_demand(spark, small_dir, lake=lake)
+    metrics = run.metrics.first()
+    naive = batch.seasonal_naive_demand(spark, small_dir).first()
+    assert metrics["test_rows"] == naive["test_rows"]
+    assert abs(metrics["naive_mae"] - naive["mae"]) < 1e-12
+    assert metrics["model_mae"] >= 0 and math.isfinite(metrics["model_mae"])
+    fc = forecasting.forecast(run)
+    zones = run.features.select("PULocationID").distinct().count()
+    last = run.features.agg(F.max("ts")).first()[0]
+    assert fc.count() == zones * 168
+    bounds = fc.agg(F.min("ts"), F.max("ts"), F.min("forecast_trips"), F.max("forecast_trips")).first()
+    assert bounds[0] == last + dt.timedelta(hours=1) and bounds[1] == last + dt.timedelta(hours=168)
+    assert bounds[2] >= 0 and math.isfinite(bounds[3])
+    top = forecasting.top_zones(run).collect()
+    actual = {
+        r["PULocationID"]: r["s"]
+        for r in run.test_scored.groupBy("PULocationID").agg(F.sum("trips").alias("s")).collect()
+    }
+    best = sorted(actual.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    assert [(r["PULocationID"], r["actual_trips"]) for r in top] == best
+    assert [r["zone_rank"] for r in top] == list(range(1, len(best) + 1))
+
+
+def test_train_fare_models_rows_are_consistent(spark, small_dir, scratch_dir):
+    from tripcast.operators import linear
+    from tripcast.plans import training
+
+    lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_train")
+    rows = {r["model"]: r for r in training.train_fare_models(spark, small_dir, fraction=1.0, lake=lake).collect()}
+    assert set(rows) == {"baseline", "ridge", "boosted"}
+    assert rows["baseline"]["improvement_pct"] == 0.0 and rows["baseline"]["eligible"] is False
+    for name in ("ridge", "boosted"):
+        r = rows[name]
+        expected = (rows["baseline"]["mae"] - r["mae"]) / rows["baseline"]["mae"] * 100
+        assert abs(r["improvement_pct"] - expected) < 1e-9 and r["eligible"] == (r["improvement_pct"] > 10)
+        assert r["rmse"] >= r["mae"] >= 0
+    weights = {t["term"]: t["weight"] for t in lake.table("ridge_weights").collect()}
+    _, test = training.split_frame(spark, small_dir)
+    again = linear.model_metrics(fares.model_inputs(test), {0: weights}).first()
+    assert again["test_rows"] == rows["ridge"]["test_rows"]
+    assert abs(again["mae"] - rows["ridge"]["mae"]) < 1e-9
+    runs = lake.table("model_runs").count()
+    candidates = lake.table("model_candidates").count()
+    assert runs == 3 and candidates == sum(r["eligible"] for r in rows.values())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import cleaning, demand, fares, features, linear, profiling, quotes, routes, zones
 from tripcast.operators.questions import busiest_zones
-from tripcast.plans.reuse import materialize
+from tripcast.sources.staging import materialize
 from tripcast.sources import landing, schemas
 from tripcast.sources.tables import TripTables
 

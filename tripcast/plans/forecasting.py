@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripcast.operators import demand, models
 from tripcast.operators.questions import peak_demand
 from tripcast.plans import batch
-from tripcast.plans.reuse import materialize
+from tripcast.sources.staging import materialize
 from tripcast.sources.lake import Lake, run_lake
 from tripcast.sources.tables import TripTables
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import routes, zones
 from tripcast.plans import batch
-from tripcast.plans.reuse import materialize
+from tripcast.sources.staging import materialize
 from tripcast.sources.lake import fresh_folder, shared_root
 from tripcast.sources.tables import TripTables
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripcast.functions.stats import regression_metrics
 from tripcast.operators import fares, linear, models
 from tripcast.plans import batch
-from tripcast.plans.reuse import materialize
+from tripcast.sources.staging import materialize
 from tripcast.sources.lake import Lake, run_lake
 
 METRICS = ("test_rows", "mae", "rmse", "r2", "pct_within_2usd", "pct_within_10pct")

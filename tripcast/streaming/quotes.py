@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcast.operators import quotes
 from tripcast.plans import batch
-from tripcast.plans.reuse import broadcast_if_small, materialize
+from tripcast.sources.staging import broadcast_if_small, materialize
 from tripcast.sources.lake import checkpoint_root, fresh_folder, shared_root
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"

@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.operators import cleaning, demand, fares, features, linear, profiling, quotes, routes, zones
-from tripcast.operators.questions import busiest_zones
-from tripcast.sources.staging import materialize
+from tripcast.operators import cleaning, demand, fares, features, linear, profiling, questions, quotes, routes, zones
 from tripcast.sources import landing, schemas
+from tripcast.sources.lake import run_lake
+from tripcast.sources.staging import materialize
 from tripcast.sources.tables import TripTables
 
 def _tables(spark: SparkSession, tables_dir: str) -> TripTables:
@@ -261,8 +261,6 @@ def ground_truth_eval(spark, tables_dir):
 def champion_challenger(spark, tables_dir, lake=None):
     """Decides whether the newest version replaces the champion, and writes
     the model registry back with the champion alias on the decided version."""
-    from tripcast.sources.lake import run_lake
-
     t = _tables(spark, tables_dir)
     decision = linear.champion_challenger(_test_inputs(spark, tables_dir), t.model_versions(), t.model_terms())
     new_champion = decision.first()["new_champion_version"]
@@ -371,7 +369,7 @@ def zone_name_lookup(spark, tables_dir, q: str = "airport"):
 def busiest_zone_in_borough(spark, tables_dir, borough: str = "Manhattan", month: str | None = None, k: int = 1):
     """The busiest pickup zones of a borough, overall or in one month."""
     t = _tables(spark, tables_dir)
-    return busiest_zones(trip_features(spark, tables_dir), t.zones(), borough, month, k)
+    return questions.busiest_zones(trip_features(spark, tables_dir), t.zones(), borough, month, k)
 
 
 # Ad hoc questions -------------------------------------------------------------------------
@@ -409,6 +407,5 @@ def question_views(spark, tables_dir) -> dict:
 
 
 def run_readonly_sql(spark, tables_dir, sql: str = DEFAULT_QUESTION):
-    from tripcast.operators.questions import run_readonly_sql as run
-
-    return run(spark, sql, question_views(spark, tables_dir))
+    """Answers one read-only SQL question over the short table names, as JSON rows."""
+    return questions.run_readonly_sql(spark, sql, question_views(spark, tables_dir))

@@ -54,6 +54,7 @@ def train_demand(
 
 
 def fit_demand_model(spark, tables_dir, trees: int = models.DEMAND_TREES):
+    """Held-out-week error of the demand model against the same hour last week; the model is saved."""
     return train_demand(spark, tables_dir, trees).metrics
 
 
@@ -89,6 +90,7 @@ def top_zones(run: DemandRun, k: int = 10) -> DataFrame:
 
 
 def top_zones_vs_forecast(spark, tables_dir, trees: int = models.DEMAND_TREES, k: int = 10):
+    """Actual and predicted held-out-week trips of the ten busiest pickup zones."""
     return top_zones(train_demand(spark, tables_dir, trees), k)
 
 

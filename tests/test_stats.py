@@ -57,3 +57,19 @@ def test_interpolated_median(spark):
     assert got == {"a": _median([1.0, 2.0, 3.0, 4.0]), "b": 3.0, "c": 2.0}
     overall = exact_quantiles(df, [], {"v": F.col("v")}, {"m": "median", "lo": 50}).first()
     assert overall["v_m"] == _median([v for _, v in rows]) and overall["v_lo"] == 2.0
+
+
+def test_as_of_is_wall_clock_in_any_session_zone(spark):
+    import datetime as dt
+
+    from tripcast.operators import demand
+
+    rows = [(1, dt.datetime(2025, 3, 9, 1, 59)), (1, dt.datetime(2025, 3, 9, 2, 30)), (2, dt.datetime(2025, 3, 9, 3, 0))]
+    trips = spark.createDataFrame(rows, "PULocationID int, tpep_pickup_datetime timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = demand.hourly_pickup_demand(trips, as_of=dt.datetime(2025, 3, 9, 2, 30)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r["PULocationID"], r["ts"], r["trips"]) for r in got] == [(1, dt.datetime(2025, 3, 9, 1, 0), 1)]

@@ -77,3 +77,14 @@ def demand_calendar(ts: str = "ts") -> dict[str, Column]:
         "month": F.month(t),
         "is_weekend": F.when(F.weekday(t) >= 5, 1).otherwise(0),
     }
+
+
+def wall_clock(value) -> Column:
+    """A Python datetime as a wall-clock (NTZ) literal, built from its parts
+    so that neither the session's nor the Python process's time zone can
+    shift it."""
+    seconds = value.second + value.microsecond / 1_000_000
+    return F.make_timestamp_ntz(
+        F.lit(value.year), F.lit(value.month), F.lit(value.day), F.lit(value.hour), F.lit(value.minute),
+        F.lit(seconds).cast("decimal(8,6)"),
+    )

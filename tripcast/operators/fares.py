@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions.calendar import season_one_hot
+from tripcast.functions.calendar import season_one_hot, wall_clock
 from tripcast.functions.stats import rank_quantiles, rollup_counts, value_counts
 from tripcast.operators.features import TRIP_FEATURES_SQL
 from tripcast.operators.profiling import PRE_TRIP_FEATURES, fare_target
@@ -71,7 +71,7 @@ def holdout_split(frame: DataFrame, as_of: dt.datetime | None = None) -> DataFra
     """
     rows = frame.filter(F.col(TARGET).isNotNull())
     if as_of is not None:
-        rows = rows.filter(F.col("tpep_pickup_datetime") < F.lit(as_of).cast("timestamp_ntz"))
+        rows = rows.filter(F.col("tpep_pickup_datetime") < wall_clock(as_of))
     cutoff = rows.select(F.max("tpep_pickup_datetime") - F.expr("INTERVAL 1 MONTH")).scalar()
     return rows.withColumn(
         "split", F.when(F.col("tpep_pickup_datetime") < cutoff, "train").otherwise("test")

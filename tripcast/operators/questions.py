@@ -10,6 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripcast.functions.calendar import wall_clock
 from tripcast.operators.zones import zone_flags, zone_names
 
 MAX_SQL_ROWS = 100
@@ -47,7 +48,7 @@ def busiest_zones(
 
 def peak_demand(forecast: DataFrame, zones: DataFrame, ts: dt.datetime) -> DataFrame:
     """The zone with the greatest forecast at `ts` (ties: smaller id), named."""
-    at = forecast.filter(F.col("ts") == F.lit(ts).cast("timestamp_ntz"))
+    at = forecast.filter(F.col("ts") == wall_clock(ts))
     top = at.orderBy(F.col("forecast_trips").desc(), "PULocationID").limit(1)
     names = F.broadcast(zone_names(zones).withColumnRenamed("LocationID", "PULocationID"))
     flags = F.broadcast(zone_flags(zones).select(F.col("LocationID").alias("PULocationID"), "borough"))

@@ -315,3 +315,45 @@ def test_train_fare_models_rows_are_consistent(spark, small_dir, scratch_dir):
     runs = lake.table("model_runs").count()
     candidates = lake.table("model_candidates").count()
     assert runs == 3 and candidates == sum(r["eligible"] for r in rows.values())
+
+
+def test_outlier_samples_meet_their_rules(spark, odd_dir):
+    counts = {r["rule"]: r["trips"] for r in batch.outlier_counts(spark, odd_dir).collect()}
+    samples = batch.outlier_samples(spark, odd_dir).collect()
+    by_rule = {}
+    for r in samples:
+        by_rule.setdefault(r["rule"], []).append(r)
+    for rule, n in counts.items():
+        rows = by_rule.get(rule, [])
+        assert len(rows) == min(20, n)
+        for r in rows:
+            if rule == "speed":
+                assert math.isnan(r["avg_speed_kmh"]) or r["avg_speed_kmh"] > 120 or r["avg_speed_kmh"] < 1
+            elif rule == "distance":
+                assert math.isnan(r["trip_distance"]) or r["trip_distance"] > 100
+            else:
+                assert r["target_fare_total"] > 500
+
+
+def test_latest_month_rows_are_the_newest_partition(spark, odd_dir):
+    feats = batch.trip_features(spark, odd_dir).drop("processed_timestamp")
+    months = {
+        (r["processed_year"], r["processing_month"])
+        for r in feats.select("processed_year", "processing_month").distinct().collect()
+        if r["processed_year"] is not None
+    }
+    newest = max(months, key=lambda m: int(m[0]) * 100 + int(m[1]))
+    got = batch.latest_month_rows(spark, odd_dir).drop("processed_timestamp")
+    expected = feats.filter((F.col("processed_year") == newest[0]) & (F.col("processing_month") == newest[1]))
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+
+
+def test_feature_importance_ranks_model_inputs(spark, small_dir):
+    from tripcast.plans import training
+
+    rows = training.feature_importance(spark, small_dir).collect()
+    assert [r["importance_rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert {r["feature"] for r in rows} <= set(fares.MODEL_INPUTS)
+    values = [r["importance"] for r in rows]
+    assert values == sorted(values, reverse=True) and 0 < sum(values) <= 1.0 + 1e-9

@@ -18,9 +18,21 @@ QUOTE_SCHEMA = (
 )
 
 
-def request_stream(spark: SparkSession, folder: str, file_glob: str = "quote_requests*.parquet") -> DataFrame:
+# New request files taken per micro-batch, so a backlog is answered in
+# bounded batches rather than one.
+MAX_FILES_PER_BATCH = 200
+
+
+def request_stream(
+    spark: SparkSession, folder: str, file_glob: str = "quote_requests*.parquet", max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """New request files in `folder`, read as a stream with a fixed schema."""
-    return spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+    return (
+        spark.readStream.schema(REQUEST_SCHEMA)
+        .option("pathGlobFilter", file_glob)
+        .option("maxFilesPerTrigger", max_files)
+        .parquet(folder)
+    )
 
 
 # Most zone pairs a broadcast lookup may hold; zone ids bound it far below this.

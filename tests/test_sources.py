@@ -54,3 +54,25 @@ def test_months_read_and_stack_across_drift(spark, scratch_dir):
     _write(f"{root}/year=2025/month=01/yellow_tripdata_2025-01.parquet", jan.slice(0, 0))
     with pytest.raises(EmptyFile):
         read_month_file(spark, f"{root}/year=2025/month=01/yellow_tripdata_2025-01.parquet")
+
+
+def test_zone_csv_and_cleaning_counts(spark, scratch_dir, small_dir):
+    from tripcast.operators.cleaning import clean_trips, cleaning_counts
+    from tripcast.sources.tables import read_zones_csv
+
+    path = f"{scratch_dir}/zones.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('"LocationID","Borough","Zone","service_zone"\n')
+        fh.write('1,"EWR","Newark Airport","EWR"\n')
+        fh.write('2,"Queens"," Jamaica Bay ","Boro Zone"\n')
+        fh.write('265,"Outside City",,"N/A"\n')
+    zones = read_zones_csv(spark, path).collect()
+    assert [(r["LocationID"], r["Borough"], r["Zone"]) for r in zones] == [
+        (1, "EWR", "Newark Airport"), (2, "Queens", " Jamaica Bay "), (265, "Outside City", None)
+    ]
+    trips = spark.read.parquet(f"{small_dir}/trip_records.parquet")
+    row = cleaning_counts(trips).first()
+    assert row["initial_records"] == trips.count()
+    assert row["final_records"] == clean_trips(trips).count()
+    assert row["removed_records"] == row["initial_records"] - row["final_records"]
+    assert abs(row["quality_pct"] - row["final_records"] * 100.0 / row["initial_records"]) < 1e-9

@@ -72,8 +72,8 @@ def _repeated_words(words: Column, windows: Column) -> Column:
     return F.sort_array(F.transform(again, lambda w: w.bitwiseAND((1 << _POSITION_BITS) - 1)))
 
 
-def measure(docs: DataFrame, log_ratios: list[float]) -> DataFrame:
-    """Adds a struct `quality` to every row of `docs`, other columns untouched:
+def measure(docs: DataFrame, log_ratios: list[float], name: str = "quality") -> DataFrame:
+    """Adds a struct `name` to every row of `docs`, other columns untouched:
     the counts, base_failed, the length-normalised log_ratio and kept.
 
     A null text counts as an empty one, which fails the base rules. Repeated
@@ -116,10 +116,10 @@ def measure(docs: DataFrame, log_ratios: list[float]) -> DataFrame:
         repeated.alias("n_repeat_words"),
         F.when(F.size(buckets) > 0, total / F.size(buckets)).otherwise(0.0).alias("log_ratio"),
     )
-    q = F.col("quality")
+    q = F.col(name)
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_SHARE * q["n_words"])
     judged = q.withField("base_failed", failed).withField("kept", ~failed & (q["log_ratio"] >= MIN_LOG_RATIO))
-    return staged.withColumn("quality", counted).drop(*names).withColumn("quality", judged)
+    return staged.withColumn(name, counted).drop(*names).withColumn(name, judged)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ gives every document."""
 from __future__ import annotations
 
 import math
-import re
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
@@ -28,15 +27,15 @@ DISCOUNT = 0.75
 PRIOR = 0.1
 FOLDS = 10
 #: Ends every text, and stands before its first word. No word holds a line feed.
-END = "\n"
+END = b"\n"
 LEAST_LOG = -24.0
-_BREAKS = re.compile(r"[\x20\x09-\x0D]+")
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-def tokens(text: str | None) -> list[str]:
-    words = _BREAKS.split((text or "").translate(_LOWER) if text and not text.isascii() else (text or "").lower())
-    return [w for w in words if w] + [END]
+def tokens(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8, A to Z lower-cased, and its end. Bytes are
+    split at ASCII white space, which is what parts words."""
+    return [*(text or "").encode().translate(_LOWER).split(), END]
 
 
 def quantise(logs: np.ndarray) -> np.ndarray:
@@ -131,7 +130,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-def _numbered(texts: pd.Series, numbers: dict[str, int]) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
+def _numbered(texts: pd.Series, numbers: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
     """The tokens of several texts, their ids in one row, and where texts start."""
     split = [tokens(text) for text in texts]
     ids = np.array([numbers.get(word, -1) for words in split for word in words], dtype=np.int64)
@@ -145,11 +144,11 @@ def fit(training: DataFrame) -> tuple[DataFrame, dict, Trie]:
     and the trie. Longer n-grams are counted only where all their parts are
     frequent, which loses none that belongs in the trie."""
     context = training.sparkSession.sparkContext
-    counts = materialize(training.select("text").mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = materialize(training.select("text").mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(1.0, MIN_SHARE * total)
-    listed = counts.filter((F.col("n") >= least) | (F.col("word") == END)).toPandas().sort_values("word")
-    numbers = {word: i for i, word in enumerate(listed["word"])}
+    listed = counts.filter((F.col("n") >= least) | (F.col("word") == F.lit(END))).toPandas().sort_values("word")
+    numbers = {bytes(word): i for i, word in enumerate(listed["word"])}
     own = listed["n"].to_numpy(dtype=np.float64)
     trie = Trie(len(numbers))
     trie.end, trie.total, trie.distinct = numbers.get(END, -1), total, distinct
@@ -192,7 +191,7 @@ def fit(training: DataFrame) -> tuple[DataFrame, dict, Trie]:
     return counts, numbers, trie
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, numbers: dict[str, int], trie: Trie) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, numbers: dict[bytes, int], trie: Trie) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, base_score and score for every row.
 
     Frequent words are looked up on the spot; the others of each text are
@@ -232,7 +231,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, numbers: dict[str, int], tri
 
     schema = (
         "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-        "rare array<string>, times array<long>"
+        "rare array<binary>, times array<long>"
     )
     scored = materialize(docs.select("doc_id", "text", "held_out").mapInPandas(score, schema))
     missing = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))

@@ -4,11 +4,12 @@ them, and full shingle sets confirm every link."""
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.components import connected_components
@@ -22,8 +23,10 @@ SIMILARITY = 80
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 512
 #: Differing sketch bits up to which a pair is compared in full. Pairs at 80 %
-#: differ in 56 on average, with a standard deviation of about 10.
-MAX_DIFFERENCE = 115
+#: differ in 57 on average, with a standard deviation of about 8.5.
+MAX_DIFFERENCE = 96
+#: Turns in which each band is compared with one of its nodes.
+HUB_TURNS = 3
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 _IS_BREAK = np.zeros(256, dtype=bool)
 _IS_BREAK[[9, 10, 11, 12, 13, 32]] = True
@@ -99,15 +102,25 @@ def _unpack(runs: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
-def confirm_links(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough. The sketches travel
-    first, and sets only for the pairs that pass them."""
-    side = lambda name, column: signatures.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
-    differ = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
-    )
-    near = materialize(pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b").filter(differ <= MAX_DIFFERENCE).select("a", "b"))
-    return near.join(side("a", "runs"), "a").join(side("b", "runs"), "b").mapInPandas(_confirm, "a long, b long")
+def _differ(a: str, b: str) -> Column:
+    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
+def _beside(signatures: DataFrame, name: str, column: str) -> DataFrame:
+    return signatures.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
+
+
+def sift(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches leave room for a link."""
+    both = pairs.join(_beside(signatures, "a", "sketch"), "a").join(_beside(signatures, "b", "sketch"), "b")
+    return both.filter(_differ("sketch_a", "sketch_b") <= MAX_DIFFERENCE).select("a", "b")
+
+
+def confirm(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    both = materialize(pairs).join(_beside(signatures, "a", "runs"), "a").join(_beside(signatures, "b", "runs"), "b")
+    return materialize(both.mapInPandas(_confirm, "a long, b long"))
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -118,9 +131,10 @@ def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     kept marks that document. Texts that are null or have no words stand alone.
     Repeated rows of one id share its component, and all are kept or none.
 
-    Equal sets are one node. Within a band, every node is compared with the
-    smallest one; what is then still apart is compared with all the rest of its
-    band, so no link is lost and large groups never pair up among themselves.
+    Equal sets are one node. In a few turns, the nodes of a band are compared
+    with one of them, each time another, unless links join them already. What
+    is still apart then is compared with all the rest of its band that is of
+    like size, so no link is lost while large groups never pair up in full.
     """
     signed = materialize(
         docs.select("doc_id", "text").mapInPandas(
@@ -132,19 +146,35 @@ def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     leaders = members.filter("doc_id = node").select("node").distinct()
     signatures = signed.withColumnRenamed("doc_id", "node").join(leaders, "node", "left_semi").dropDuplicates(["node"])
     banded = signed.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).join(leaders, "node", "left_semi")
-    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("top")).filter("hub < top").drop("top")
-    crowded = materialize(banded.join(shared, "band"))
-    first = crowded.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = materialize(confirm_links(first, signatures))
-
-    reached = connected_components(links)
-    placed = crowded.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    hubs = reached.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    placed = materialize(placed.join(hubs, "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub")))
-    apart = placed.filter("component <> hub_component").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    others = placed.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"), (F.col("component") != F.col("hub_component")).alias("apart"))
-    rest = apart.join(others, "band").filter("of_a <> of_b and (not apart or a < b)").select("a", "b").distinct()
-    links = links.union(confirm_links(rest, signatures))
+    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("top")).filter("low < top").select("band")
+    crowded = materialize(banded.join(shared, "band", "left_semi"))
+    links = groups = None
+    for turn in range(HUB_TURNS + 1):
+        placed = crowded.withColumn("component", F.col("node"))
+        if groups:
+            placed = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        hub = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("hub")
+        placed = placed.join(placed.groupBy("band").agg(hub), "band")
+        apart = placed.filter("component <> hub.component")
+        if turn == HUB_TURNS:
+            break
+        pairs = apart.select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
+        found = confirm(sift(pairs, signatures), signatures)
+        links = links.union(found) if links else found
+        groups = connected_components(links)
+
+    # A link needs sizes within a fifth of each other, so in the same or the next step of that ratio.
+    sized = signatures.select("node", "n_shingles", "sketch", F.floor(F.log("n_shingles") / -math.log(SIMILARITY / 100)).alias("step"))
+    side = lambda rows, name: rows.join(sized, "node").select(
+        "band", "step", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "n_shingles", "sketch")), (F.col("component") != F.col("hub.component")).alias(f"apart_{name}")
+    )
+    left = side(materialize(apart), "a").withColumn("step", F.explode(F.array(*(F.col("step") + i for i in (-1, 0, 1)))))
+    right = side(placed.join(apart.select("band").distinct(), "band", "left_semi"), "b")
+    alike = (100 * F.least("n_shingles_a", "n_shingles_b") >= SIMILARITY * F.greatest("n_shingles_a", "n_shingles_b")) & (
+        _differ("sketch_a", "sketch_b") <= MAX_DIFFERENCE
+    )
+    rest = left.join(right, ["band", "step"]).filter(F.expr("component_a <> component_b and (not apart_b or node_a < node_b)") & alike)
+    links = links.union(confirm(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), signatures))
 
     groups = connected_components(links)
     component = F.coalesce("component", "node", "doc_id")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripcast.operators import demand, fares, models, profiling
+from tripcast.operators import cleaning, demand, fares, features, models, profiling
 from tripcast.plans import batch, curate
 from tripcast.sources import landing, schemas
 from tripcast.sources.lake import Lake
@@ -36,13 +36,39 @@ def test_approx_quantiles_within_rank_bound(spark, small_dir):
 
 
 def test_sample_is_bernoulli_and_repeatable(spark, small_dir):
-    frame = batch.fare_model_frame(spark, small_dir)
-    n = frame.count()
-    a = fares.sample_rows(frame, 0.2, 42)
-    k = a.count()
-    assert abs(k - n * 0.2) <= 4 * math.sqrt(n * 0.2 * 0.8)
-    assert a.exceptAll(fares.sample_rows(frame, 0.2, 42)).count() == 0
-    assert fares.sample_rows(frame, 1.0).count() == n
+    n = batch.fare_model_frame(spark, small_dir).count()
+    a = batch.sample_training_rows(spark, small_dir).collect()
+    assert abs(len(a) - n * 0.2) <= 4 * math.sqrt(n * 0.2 * 0.8)
+    splits = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        again = batch.sample_training_rows(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", splits)
+    assert sorted(map(str, a)) == sorted(map(str, again))
+    assert batch.sample_training_rows(spark, small_dir, fraction=1.0).count() == n
+
+
+def test_months_written_after_a_purge_are_kept(spark, small_dir, scratch_dir):
+    tables = TripTables(spark, small_dir)
+    lake = Lake(spark, scratch_dir, "after_purge")
+    lake.write_months(features.engineer_features(cleaning.clean_trips(tables.trips()), tables.zones()))
+    assert lake.features().filter("processed_year is null").count() > 0
+    before = curate.purge_orphans(lake).count()
+    run = curate.curate_month(tables.trips(), tables.zones(), lake, "2024", "04")
+    assert run.final_records > 0
+    assert lake.features().count() == before
+    assert lake.features().filter("processed_year is null").count() == 0
+
+
+def test_lost_metrics_do_not_empty_a_month(spark, small_dir, scratch_dir, monkeypatch):
+    tables = TripTables(spark, small_dir)
+    lake = Lake(spark, scratch_dir, "lost_metrics")
+    monkeypatch.setattr(curate, "_observed", lambda observation: {})
+    run = curate.curate_month(tables.trips(), tables.zones(), lake, "2024", "04")
+    assert run.final_records == lake.features().count() > 0
+    status = curate.curate_months(tables.trips(), tables.zones(), lake, [("2024", "04")])
+    assert status["2024", "04"][2] == lake.features().count() == run.final_records
 
 
 def test_holdout_cutoff_clamps_month_end(spark):
@@ -271,7 +297,8 @@ def test_demand_model_forecast_and_top_zones(spark, small_dir, scratch_dir):
     from tripcast.plans import forecasting
 
     lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_demand")
-    run = forecasting.train_demand(spark, small_dir, lake=lake)
+    run = forecasting.train_demand(spark, small_dir, trees=4, lake=lake)
+    assert run.model.stages[-1].getNumTrees == 4
     metrics = run.metrics.first()
     naive = batch.seasonal_naive_demand(spark, small_dir).first()
     assert metrics["test_rows"] == naive["test_rows"]
@@ -299,7 +326,7 @@ def test_train_fare_models_rows_are_consistent(spark, small_dir, scratch_dir):
     from tripcast.plans import training
 
     lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_train")
-    rows = {r["model"]: r for r in training.train_fare_models(spark, small_dir, fraction=1.0, lake=lake).collect()}
+    rows = {r["model"]: r for r in training.train_fare_models(spark, small_dir, trees=4, lake=lake).collect()}
     assert set(rows) == {"baseline", "ridge", "boosted"}
     assert rows["baseline"]["improvement_pct"] == 0.0 and rows["baseline"]["eligible"] is False
     for name in ("ridge", "boosted"):
@@ -352,7 +379,7 @@ def test_latest_month_rows_are_the_newest_partition(spark, odd_dir):
 def test_feature_importance_ranks_model_inputs(spark, small_dir):
     from tripcast.plans import training
 
-    rows = training.feature_importance(spark, small_dir).collect()
+    rows = training.feature_importance(spark, small_dir, trees=4).collect()
     assert [r["importance_rank"] for r in rows] == list(range(1, len(rows) + 1))
     assert {r["feature"] for r in rows} <= set(fares.MODEL_INPUTS)
     values = [r["importance"] for r in rows]

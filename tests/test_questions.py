@@ -59,3 +59,13 @@ def test_peak_demand_ties_and_names(spark):
         (5, "Alpha Park", "Queens", 3.0)
     ]
     assert peak_demand(forecast, zones, at + dt.timedelta(days=30)).count() == 0
+
+
+def test_sql_keeps_nulls_and_repeated_names_and_refuses_fragments(spark):
+    ask = lambda sql: run_readonly_sql(spark, sql, {}).collect()
+    assert ask("select 1 as a, cast(null as int) as b")[0].row_json == '{"a":1,"b":null}'
+    assert ask("select x.id, y.id from range(1) x join range(1) y on x.id = y.id")[0].row_json == '{"id":0,"id_2":0}'
+    assert ask("select 1 as a) as x cross join (select 2 as b")[0].error
+    assert ask("select 1; select 2")[0].error
+    assert ask("select 1 as a; -- done")[0].row_json == '{"a":1}'
+    assert ask("select ';' as a")[0].row_json == '{"a":";"}'

@@ -177,3 +177,13 @@ def test_stream_equals_bulk_and_restart_is_exactly_once(spark, small_dir, scratc
     bulk = batch.bulk_fare_quotes(spark, small_dir)
     assert got.count() == bulk.count() == got.select("request_id").distinct().count()
     assert got.exceptAll(bulk.select(*got.columns)).count() == 0
+
+
+def test_trailing_text_and_newlines_are_refused(spark):
+    good = '{"pickup_zone": 1, "dropoff_zone": 2, "pickup_datetime": "2025-07-01 10:00:00"}'
+    bodies = [good, good + " junk", good + "{}", good.replace("10:00:00", "10:00:00\\n")]  # made up for the test
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    found = {r.request_id: (r.valid, r.error_kind) for r in quotes.validate_requests(rows).collect()}
+    assert found[0] == (True, None)
+    assert found[1] == found[2] == (False, "invalid_json")
+    assert not found[3][0]

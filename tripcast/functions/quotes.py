@@ -14,7 +14,7 @@ MIN_ZONE, MAX_ZONE = 1, 263
 MIN_PASSENGERS, MAX_PASSENGERS = 1, 4
 DEFAULT_PASSENGERS = 1
 # A pickup time: date and time separated by a space or 'T'.
-DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
 
 
 def body_text(body: Column) -> Column:
@@ -22,9 +22,19 @@ def body_text(body: Column) -> Column:
     return F.when(body.isNull() | (body == ""), F.lit("{}")).otherwise(body)
 
 
+def parse_document(text: Column) -> Column:
+    """VARIANT of a text that is one JSON value and nothing more; else null.
+
+    The parser stops at the end of the first value, so the text is placed
+    inside an object whose last field must still be found after it."""
+    wrapped = F.try_parse_json(F.concat(F.lit('{"_body":'), text, F.lit(',"_end":1}')))
+    ended = F.try_variant_get(wrapped, "$._end", "int") == 1
+    return F.when(ended, F.variant_get(wrapped, "$._body", "variant"))
+
+
 def parsed_body(body: Column) -> Column:
     """VARIANT of the body; bad JSON is null."""
-    return F.try_parse_json(body_text(body))
+    return parse_document(body_text(body))
 
 
 def is_object_text(text: Column) -> Column:

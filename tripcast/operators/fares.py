@@ -50,16 +50,18 @@ def fare_model_frame(features: DataFrame) -> DataFrame:
     )
 
 
-def sample_rows(frame: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability `fraction`.
+def sample_rows(trips: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Bernoulli sample of trips as read from files: each row is kept
+    independently with probability `fraction`.
 
-    Spark samples inside each partition with a seeded generator, so the same
-    input, partitioning, fraction and seed keep the same rows. A fraction of
-    1 keeps everything without sampling.
+    A row's draw is a hash of the seed, its file and its place in that file, so
+    the same rows stay however the files are split into tasks. A fraction of 1
+    keeps every row.
     """
     if fraction >= 1.0:
-        return frame
-    return frame.sample(withReplacement=False, fraction=fraction, seed=seed)
+        return trips
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return trips.filter(draw < int(fraction * (1 << 40)))
 
 
 def holdout_split(frame: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:

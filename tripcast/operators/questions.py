@@ -57,7 +57,8 @@ def peak_demand(forecast: DataFrame, zones: DataFrame, ts: dt.datetime) -> DataF
     )
 
 
-_TRAILING = re.compile(r"[\s;]+$")
+#: White space, comments and semicolons after a statement.
+_TRAILING = re.compile(r"(?:[\s;]|--[^\n]*(?=\n|$)|/\*(?:[^*]|\*(?!/))*\*/)*\Z")
 
 
 def run_readonly_sql(spark: SparkSession, sql: str, views: dict, max_rows: int = MAX_SQL_ROWS) -> DataFrame:
@@ -71,19 +72,42 @@ def run_readonly_sql(spark: SparkSession, sql: str, views: dict, max_rows: int =
     are registered lazily: only those the text names are built.
     """
     schema = "row_json string, error string"
-    text = _TRAILING.sub("", sql or "")
+    text = _without_tail(sql or "")
     if not text.strip():
         return spark.createDataFrame([(None, "empty statement")], schema)
     for name, make in views.items():
         if re.search(rf"\b{re.escape(name)}\b", text, re.IGNORECASE):
             make().createOrReplaceTempView(name)
     try:
+        spark.sql(f"EXPLAIN {text}")  # the text must be one whole statement by itself
         df = spark.sql(f"SELECT * FROM (\n{text}\n) AS _question LIMIT {int(max_rows)}")
         df.schema
     except Exception as err:
         message = str(err).strip().splitlines()[0][:500] if str(err).strip() else type(err).__name__
         return spark.createDataFrame([(None, f"refused: {message}")], schema)
-    return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row_json"), F.lit(None).cast("string").alias("error"))
+    df = df.toDF(*_distinct_names(df.columns))
+    row = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
+    return df.select(F.to_json(row, {"ignoreNullFields": "false"}).alias("row_json"), F.lit(None).cast("string").alias("error"))
+
+
+def _without_tail(sql: str) -> str:
+    """The text up to the last semicolon that only comments and blanks follow."""
+    for at in [m.start() for m in re.finditer(";", sql)]:
+        if _TRAILING.fullmatch(sql[at:]):
+            return sql[:at]
+    return sql
+
+
+def _distinct_names(names: list[str]) -> list[str]:
+    """Repeated column names get a number: id, id_2, id_3."""
+    taken: list[str] = []
+    for name in names:
+        new, n = name, 1
+        while new in taken or n > 1 and new in names:
+            n += 1
+            new = f"{name}_{n}"
+        taken.append(new)
+    return taken
 
 
 def busiest_zones_sql(borough: str, month: str | None = None, k: int = 1) -> str:

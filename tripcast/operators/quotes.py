@@ -29,7 +29,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     text = rules.body_text(F.col("body"))
     parsed = requests.select(
-        "request_id", F.try_parse_json(text).alias("_v"), rules.is_object_text(text).alias("_obj")
+        "request_id", rules.parse_document(text).alias("_v"), rules.is_object_text(text).alias("_obj")
     )
     fields = parsed.select("request_id", "_v", "_obj", *[c.alias(n) for n, c in rules.field_columns(F.col("_v")).items()])
     typed = fields.withColumns(rules.type_columns())

@@ -163,14 +163,17 @@ def next_week_frame(spark, tables_dir, as_of: dt.datetime | None = None):
 # Fare frames and baseline --------------------------------------------------------
 
 
-def fare_model_frame(spark, tables_dir):
-    """Fare without tip, pickup time and the fourteen pre-trip features per trip."""
-    return fares.fare_model_frame(trip_features(spark, tables_dir))
+def fare_model_frame(spark, tables_dir, fraction: float = 1.0, seed: int = 42):
+    """Fare without tip, pickup time and the fourteen pre-trip features per
+    trip, of all trips or a seeded sample."""
+    t = TripTables(spark, tables_dir)
+    sampled = fares.sample_rows(t.trips(), fraction, seed)
+    return fares.fare_model_frame(features.engineer_features(cleaning.clean_trips(sampled), t.zones()))
 
 
 def sample_training_rows(spark, tables_dir, fraction: float = 0.2, seed: int = 42):
     """A seeded Bernoulli sample of the fare-model frame."""
-    return fares.sample_rows(fare_model_frame(spark, tables_dir), fraction, seed)
+    return fare_model_frame(spark, tables_dir, fraction, seed)
 
 
 def fare_holdout_split(spark, tables_dir, as_of: dt.datetime | None = None, check: bool = True):

@@ -39,8 +39,6 @@ def train_demand(
     split = demand.demand_split(feats)
     train = split.filter(~F.col("is_test")).drop("is_test")
     test = split.filter(F.col("is_test")).drop("is_test")
-    # The last week of the training span guides early stopping.
-    train = demand.demand_split(train).withColumnRenamed("is_test", "is_validation")
     model = models.fit_demand_booster(train, trees=trees)
     target = lake or run_lake(spark)
     model.write().overwrite().save(target.path("models/demand_booster"))

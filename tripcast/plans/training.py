@@ -27,7 +27,7 @@ def _metrics_row(scored: DataFrame, model: str, prediction: str = "prediction")
 
 def split_frame(spark, tables_dir, fraction: float = 1.0, seed: int = 42, as_of: dt.datetime | None = None):
     """Optional Bernoulli sample, then the time split; fails when train < test."""
-    frame = fares.sample_rows(batch.fare_model_frame(spark, tables_dir), fraction, seed)
+    frame = batch.fare_model_frame(spark, tables_dir, fraction, seed)
     split = materialize(fares.holdout_split(frame, as_of))
     fares.check_split_sizes(split)
     return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
@@ -68,7 +68,7 @@ def fit_boosted_fare_model(
 def train_fare_models(
     spark,
     tables_dir,
-    fraction: float = 0.2,
+    fraction: float = 1.0,
     seed: int = 42,
     trees: int = models.FARE_TREES,
     alpha: float = 1.0,
@@ -101,7 +101,8 @@ def train_fare_models(
     result = linear.with_improvement(out, F.lit(baseline_mae))
     registered = result.withColumn("registered_at", F.current_timestamp())
     lake.save_snapshot(registered, "model_runs")
-    lake.save_snapshot(registered.filter(F.col("eligible")), "model_candidates")
+    finite = F.col("mae").isNotNull() & ~F.isnan("mae")
+    lake.save_snapshot(registered.filter(F.col("eligible") & finite), "model_candidates")
     lake.save_snapshot(models.weights_frame(spark, ridge), "ridge_weights")
     return result
 

@@ -55,6 +55,14 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def location(self, name: str) -> str:
+        """The folder a table's name points to now, which a rewrite may have
+        moved; its first folder if there is no such table yet."""
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return self.path(name)
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return described.filter("col_name = 'Location'").first()["data_type"]
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -76,14 +84,14 @@ class Lake:
     def write_months(self, features: DataFrame) -> None:
         """Replaces exactly the (processed_year, processing_month) partitions
         present in `features`; other months are untouched, so a rerun adds
-        no duplicates. Rows are clustered by partition before the write so
-        each month lands in few files."""
+        no duplicates. Rows are clustered by partition before the write, and
+        large months are split, so each month lands in few even files."""
         (
-            features.repartition(*PARTITION_COLUMNS)
+            features.hint("rebalance", *PARTITION_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_COLUMNS)
-            .parquet(self.path(FEATURE_TABLE))
+            .parquet(self.location(FEATURE_TABLE))
         )
         self.register(FEATURE_TABLE, features.schema, PARTITION_COLUMNS)
         self.spark.sql(f"ALTER TABLE {self.qualified(FEATURE_TABLE)} RECOVER PARTITIONS")
@@ -97,7 +105,7 @@ class Lake:
         rows; its partition folder is overwritten with an empty file set."""
         data_fields = [f for f in schema.fields if f.name not in PARTITION_COLUMNS]
         empty = self.spark.createDataFrame([], T.StructType(data_fields))
-        target = f"{self.path(FEATURE_TABLE)}/processed_year={year}/processing_month={month}"
+        target = f"{self.location(FEATURE_TABLE)}/processed_year={year}/processing_month={month}"
         empty.write.mode("overwrite").parquet(target)
         self.spark.sql(f"REFRESH TABLE {self.qualified(FEATURE_TABLE)}")
 

@@ -20,8 +20,8 @@ from tripcast.sources.staging import materialize
 
 ORDER = 3
 #: An n-gram is in the trie if it makes up this share of the training tokens,
-#: so there can be at most four million of each length, at any corpus size.
-MIN_SHARE = 2.5e-7
+#: so there can be at most a million of each length, at any corpus size.
+MIN_SHARE = 1e-6
 DISCOUNT = 0.75
 #: Added to the count of every word, and of one unseen word.
 PRIOR = 0.1

@@ -57,9 +57,10 @@ def minhashes(runs: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmap: each sample flips the bit it hashes to."""
-    places = mix(samples + np.arange(len(samples), dtype=np.uint64)) % np.uint64(SKETCH_BITS)
+def odd_sketch(samples: np.ndarray, step: int = 1) -> np.ndarray:
+    """Parity bitmap: each sample flips the bit it hashes to. Equal samples
+    count as equal only at the same place, or anywhere with a `step` of 0."""
+    places = mix(samples + np.arange(len(samples), dtype=np.uint64) * np.uint64(step)) % np.uint64(SKETCH_BITS)
     odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
@@ -71,7 +72,7 @@ def _sign(width: int):
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 runs = shingles(text, width)
                 if not len(runs):
-                    rows.append((doc_id, 0, None, None, None, None))
+                    rows.append((doc_id, 0, None, None, None, None, None))
                     continue
                 samples = minhashes(runs)
                 band = np.arange(BANDS, dtype=np.uint64)
@@ -79,8 +80,8 @@ def _sign(width: int):
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + row)
                 short = np.unique((runs >> np.uint64(24)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:].copy().view("V5"))
                 digest = hashlib.blake2b(runs.tobytes(), digest_size=16).digest()
-                rows.append((doc_id, len(runs), digest, band.view(np.int64), odd_sketch(samples), short.tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", "sketch", "runs"])
+                rows.append((doc_id, len(runs), digest, band.view(np.int64), odd_sketch(samples), odd_sketch(runs, 0), short.tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", "sketch", "whole", "runs"])
 
     return sign
 
@@ -102,9 +103,20 @@ def _unpack(runs: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
-def _differ(a: str, b: str) -> Column:
-    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+def _differ(a: Column, b: Column) -> Column:
+    """How many bits two sketches differ in."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, SKETCH_BITS // 64)), F.bit_count(a[0].bitwiseXOR(b[0])))
+
+
+def may_link(a: Column, b: Column) -> Column:
+    """Whether the sketches of two documents leave room for a link.
+
+    The samples estimate the similarity of sets of any size. The parities of
+    the whole sets differ in at most as many bits as the sets do in members, so
+    they rule out a pair for certain, which tells small sets apart sharply.
+    """
+    members = a["n_shingles"] + b["n_shingles"]
+    return ((100 + SIMILARITY) * _differ(a["whole"], b["whole"]) <= (100 - SIMILARITY) * members) & (_differ(a["sketch"], b["sketch"]) <= MAX_DIFFERENCE)
 
 
 def _beside(signatures: DataFrame, name: str, column: str) -> DataFrame:
@@ -113,8 +125,8 @@ def _beside(signatures: DataFrame, name: str, column: str) -> DataFrame:
 
 def sift(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches leave room for a link."""
-    both = pairs.join(_beside(signatures, "a", "sketch"), "a").join(_beside(signatures, "b", "sketch"), "b")
-    return both.filter(_differ("sketch_a", "sketch_b") <= MAX_DIFFERENCE).select("a", "b")
+    both = pairs.join(_beside(signatures, "a", "sketches"), "a").join(_beside(signatures, "b", "sketches"), "b")
+    return both.filter(may_link(F.col("sketches_a"), F.col("sketches_b"))).select("a", "b")
 
 
 def confirm(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -138,13 +150,14 @@ def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     """
     signed = materialize(
         docs.select("doc_id", "text").mapInPandas(
-            _sign(width), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>, runs binary"
+            _sign(width), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>, whole array<long>, runs binary"
         )
     )
     nodes = signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     members = materialize(signed.select("doc_id", "n_shingles", "digest").join(nodes, "digest", "left").drop("digest"))
     leaders = members.filter("doc_id = node").select("node").distinct()
-    signatures = signed.withColumnRenamed("doc_id", "node").join(leaders, "node", "left_semi").dropDuplicates(["node"])
+    sketched = signed.select(F.col("doc_id").alias("node"), "n_shingles", F.struct("n_shingles", "sketch", "whole").alias("sketches"), "runs")
+    signatures = sketched.join(leaders, "node", "left_semi").dropDuplicates(["node"])
     banded = signed.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).join(leaders, "node", "left_semi")
     shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("top")).filter("low < top").select("band")
     crowded = materialize(banded.join(shared, "band", "left_semi"))
@@ -164,14 +177,14 @@ def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
         groups = connected_components(links)
 
     # A link needs sizes within a fifth of each other, so in the same or the next step of that ratio.
-    sized = signatures.select("node", "n_shingles", "sketch", F.floor(F.log("n_shingles") / -math.log(SIMILARITY / 100)).alias("step"))
+    sized = signatures.select("node", "n_shingles", "sketches", F.floor(F.log("n_shingles") / -math.log(SIMILARITY / 100)).alias("step"))
     side = lambda rows, name: rows.join(sized, "node").select(
-        "band", "step", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "n_shingles", "sketch")), (F.col("component") != F.col("hub.component")).alias(f"apart_{name}")
+        "band", "step", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "n_shingles", "sketches")), (F.col("component") != F.col("hub.component")).alias(f"apart_{name}")
     )
     left = side(materialize(apart), "a").withColumn("step", F.explode(F.array(*(F.col("step") + i for i in (-1, 0, 1)))))
     right = side(placed.join(apart.select("band").distinct(), "band", "left_semi"), "b")
-    alike = (100 * F.least("n_shingles_a", "n_shingles_b") >= SIMILARITY * F.greatest("n_shingles_a", "n_shingles_b")) & (
-        _differ("sketch_a", "sketch_b") <= MAX_DIFFERENCE
+    alike = (100 * F.least("n_shingles_a", "n_shingles_b") >= SIMILARITY * F.greatest("n_shingles_a", "n_shingles_b")) & may_link(
+        F.col("sketches_a"), F.col("sketches_b")
     )
     rest = left.join(right, ["band", "step"]).filter(F.expr("component_a <> component_b and (not apart_b or node_a < node_b)") & alike)
     links = links.union(confirm(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), signatures))

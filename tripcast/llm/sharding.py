@@ -17,7 +17,8 @@ KEY_BITS = 63
 PROBES = 32
 #: Bytes a splitter may be off, as a share of a shard.
 TOLERANCE = 1e-4
-#: Key ranges a shard is cut into to number its rows side by side.
+#: Key ranges of like row counts, for each shard, whose rows are numbered side by
+#: side. They cut large groups of copies too.
 RANGES_PER_SHARD = 64
 
 
@@ -88,11 +89,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     narrow = docs.select("doc_id", (F.octet_length(data) + F.lit(1)).cast("long").alias("size"), F.crc32(data).alias("text_crc32"))
     rows = materialize(narrow.withColumn("key", sort_key(F.col("text_crc32"), F.col("doc_id"))))
     splitters = find_splitters(rows, shards)
-    edges = [0, *splitters, 1 << KEY_BITS]
-    starts = set(splitters)
-    for low, high in zip(edges, edges[1:]):
-        starts.update(range(low, high, max(1, (high - low) // RANGES_PER_SHARD)))
-    starts = sorted(starts - {0, 1 << KEY_BITS})
+    even = find_splitters(rows.select("key", F.lit(1).alias("size")), shards * RANGES_PER_SHARD, tolerance=0.5)
+    starts = sorted({*splitters, *even} - {0})
     counts = {r["range"]: r["count"] for r in rows.groupBy(_range_of(F.col("key"), starts).alias("range")).count().collect()}
     offsets, shard_of, filled = [], [], 0
     for i, start in enumerate([0, *starts]):

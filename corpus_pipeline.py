@@ -26,8 +26,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes long passages that occur more than once out of the texts."""
-    return repeats.drop_repeats(docs)
+    """Takes passages of over 50 words that occur more than once out of the texts."""
+    return repeats.drop_repeats(docs, repeats.WORDS, by_word=True)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

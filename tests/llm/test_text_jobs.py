@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tripcast.llm import decontamination, neardup, ngrams, pages, quality, repeats, reputation, sharding, tokens, toxicity
 from tripcast.llm.elias_fano import Monotone
 
@@ -97,6 +98,16 @@ def test_repeated_bytes_match_plain_python(docs, texts, none):
     assert repeats.drop_repeats(none).count() == 0
 
 
+def test_repeats_are_cut_from_51_words_on(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(n))
+    long, short = prose(51), prose(50)
+    parts = [[prose(60), prose(70)] for _ in range(4)]
+    rows = [(i, f"{a} {short if i > 1 else long} {b}", 0.0, 0) for i, (a, b) in enumerate(parts)]
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert left == {i: f"{a}  {b}" if i < 2 else rows[i][1] for i, (a, b) in enumerate(parts)}
+
+
 def test_benchmark_items_are_found_with_edits(spark, none):
     rng = random.Random(3)
     prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))

@@ -29,11 +29,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Substrings:
-    """Equal substrings of `data` hash alike, wherever they start."""
+    """Equal substrings of `data`, bytes or 64-bit hashes of words, hash alike,
+    wherever they start."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * _power(_BASE, len(data)), out=self.sums[1:])
+        values = _VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * _power(_BASE, len(data)), out=self.sums[1:])
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * _power(_INVERSE, len(self.sums))[starts])

@@ -16,15 +16,29 @@ from tripcast.sources.staging import materialize
 
 #: Bytes of a passage that may occur only once.
 LENGTH = 400
-#: Bytes of the short strings whose hashes mark where passages are compared.
-MARK = 240
-_MARKS = LENGTH - MARK + 1
+#: Words of a passage that may occur only once in training texts.
+WORDS = 51
+#: Part of a passage, in percent, whose hash marks where passages are compared.
+MARK = 60
+_IS_BREAK = np.zeros(256, dtype=bool)
+_IS_BREAK[[9, 10, 11, 12, 13, 32]] = True
 
 
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), dtype=np.uint8)
 
 
+def _units(data: np.ndarray, by_word: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What passages of a text are counted in, its bytes or the hashes of its
+    words, and where each begins and ends."""
+    if not by_word:
+        places = np.arange(len(data) + 1)
+        return data, places[:-1], places[1:]
+    inside = np.concatenate(([False], ~_IS_BREAK[data], [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return Substrings(data).hash(edges[::2], edges[1::2]), edges[::2], edges[1::2]
+
+
 def lowest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each `width` neighbouring values, in linear time."""
     count = len(values) - width + 1
@@ -36,62 +50,75 @@ def lowest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:count], behind[width - 1 : width - 1 + count])
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Cuts the LENGTH-byte strings of a text into stretches of neighbours that
-    hold the same least mark: (first, last, mark, hash of all their bytes,
+def stretches(units: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Cuts the strings of `length` units of a text into stretches of neighbours
+    that hold the same least mark: (first, last, mark, hash of all their units,
     whether two strings of the stretch may be equal). Equal strings hold equal
     marks, wherever they are, so only stretches of one mark need comparing."""
-    if len(data) < LENGTH:
+    if len(units) < length:
         return (np.empty(0, np.int64),) * 5
-    substrings = Substrings(data)
-    marks = substrings.windows(MARK)
-    least = lowest_ahead(marks, _MARKS)
+    size = max(1, length * MARK // 100)
+    width = length - size + 1
+    substrings = Substrings(units)
+    marks = substrings.windows(size)
+    least = lowest_ahead(marks, width)
     first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
     last = np.concatenate((first[1:] - 1, [len(least) - 1]))
-    again = [np.count_nonzero(marks[a : b + _MARKS] == least[a]) > 1 for a, b in zip(first.tolist(), last.tolist())]
-    return first, last, least[first], substrings.hash(first, last + LENGTH), np.array(again)
+    again = [np.count_nonzero(marks[a : b + width] == least[a]) > 1 for a, b in zip(first.tolist(), last.tolist())]
+    return first, last, least[first], substrings.hash(first, last + length), np.array(again)
+
 
+def _mark(length: int, by_word: bool):
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [stretches(_units(_bytes(text), by_word)[0], length) for text in batch["text"]]
+            columns = zip(*found) if found else [[]] * 5
+            names = ("first", "last", "mark", "whole", "again")
+            rows = dict(zip(names, columns))
+            rows["mark"] = [m.view(np.int64) for m in rows["mark"]]
+            rows["whole"] = [m.view(np.int64) for m in rows["whole"]]
+            yield pd.DataFrame({"key": batch["key"], **rows})
 
-def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = [stretches(_bytes(text)) for text in batch["text"]]
-        columns = zip(*found) if found else [[]] * 5
-        names = ("first", "last", "mark", "whole", "again")
-        rows = dict(zip(names, columns))
-        rows["mark"] = [m.view(np.int64) for m in rows["mark"]]
-        rows["whole"] = [m.view(np.int64) for m in rows["whole"]]
-        yield pd.DataFrame({"key": batch["key"], **rows})
+    return mark
 
 
-def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _strings(length: int, by_word: bool):
     """Start and hash of each string in the open stretches of a text."""
-    for batch in batches:
-        starts, hashes = [], []
-        for text, open_ in zip(batch["text"], batch["open"]):
-            at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in open_])
-            starts.append(at)
-            hashes.append(Substrings(_bytes(text)).windows(LENGTH)[at].view(np.int64))
-        yield pd.DataFrame({"key": batch["key"], "starts": starts, "hashes": hashes})
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            starts, hashes = [], []
+            for text, open_ in zip(batch["text"], batch["open"]):
+                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in open_])
+                starts.append(at)
+                hashes.append(Substrings(_units(_bytes(text), by_word)[0]).windows(length)[at].view(np.int64))
+            yield pd.DataFrame({"key": batch["key"], "starts": starts, "hashes": hashes})
+
+    return strings
 
 
 def covered(size: int, ranges: list[tuple[int, int]]) -> np.ndarray:
-    """Which bytes the strings starting in any of the ranges cover."""
+    """Which of `size` bytes lie in any of the ranges (start, end)."""
     change = np.zeros(size + 1, dtype=np.int64)
-    for first, last in ranges:
-        change[first] += 1
-        change[last + LENGTH] -= 1
+    for start, end in ranges:
+        change[start] += 1
+        change[end] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text, ranges in zip(batch["text"], batch["ranges"]):
-            data = _bytes(text)
-            gone = covered(len(data), [(r["first"], r["last"]) for r in ranges])
-            spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
-            rows.append((len(data), int(gone.sum()), int(spans), data[~gone].tobytes()))
-        yield pd.concat([batch[["key"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
+def _cut(length: int, by_word: bool):
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, ranges in zip(batch["text"], batch["ranges"]):
+                data = _bytes(text)
+                _, starts, ends = _units(data, by_word)
+                gone = covered(len(data), [(starts[r["first"]], ends[r["last"] + length - 1]) for r in ranges])
+                spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
+                rows.append((len(data), int(gone.sum()), int(spans), data[~gone].tobytes()))
+            yield pd.concat([batch[["key"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
+
+    return cut
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -99,9 +126,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(key, ranges) of the texts with repeats: where the LENGTH-byte strings
-    that also start elsewhere begin.
+def repeated_ranges(docs: DataFrame, length: int = LENGTH, by_word: bool = False) -> DataFrame:
+    """(key, ranges) of the texts with repeats: where the strings of `length`
+    bytes or words that also start elsewhere begin.
 
     A stretch whose bytes occur twice as a whole repeats throughout. Of the
     others that share a mark, mostly the ends of repeated passages, each string
@@ -110,7 +137,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     keyed = _keyed(docs)
     schema = "key long, first array<int>, last array<int>, mark array<long>, whole array<long>, again array<boolean>"
-    marked = materialize(keyed.mapInPandas(_mark, schema))
+    marked = materialize(keyed.mapInPandas(_mark(length, by_word), schema))
     parts = marked.select("key", F.inline(F.arrays_zip("first", "last", "mark", "whole", "again")))
     marks = parts.groupBy("mark").agg(F.count("*").alias("n"), F.max("again").alias("again")).filter("n > 1 or again").select("mark")
     shared = materialize(parts.join(marks, "mark", "left_semi").select("key", "first", "last", "mark", "whole"))
@@ -121,8 +148,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     unsure = judged.filter("lead is null").select("mark").distinct()
     leads = judged.filter(F.struct("key", "first") == F.col("lead")).join(unsure, "mark", "left_semi")
     open_ = judged.filter("lead is null").unionByName(leads).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("open"))
-    texts = keyed.filter(F.octet_length("text") >= LENGTH).join(open_, "key")
-    strings = materialize(texts.mapInPandas(_strings, "key long, starts array<int>, hashes array<long>"))
+    texts = keyed.filter(F.octet_length("text") >= length).join(open_, "key")
+    strings = materialize(texts.mapInPandas(_strings(length, by_word), "key long, starts array<int>, hashes array<long>"))
     single = strings.select("key", F.inline(F.arrays_zip("starts", "hashes")))
     often = single.groupBy("hashes").count().filter("count > 1").select("hashes")
     found = single.join(often, "hashes", "left_semi").select("key", F.col("starts").alias("first"), F.col("starts").alias("last"))
@@ -130,17 +157,18 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return every.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = LENGTH, by_word: bool = False) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept) of the texts that lose bytes;
     `kept` has the others in order. Null and short texts never do."""
-    cut = _keyed(docs).dropDuplicates(["key"]).join(repeated_ranges(docs), "key")
-    return cut.mapInPandas(_cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
+    cut = _keyed(docs).dropDuplicates(["key"]).join(repeated_ranges(docs, length, by_word), "key")
+    return cut.mapInPandas(_cut(length, by_word), "key long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
-    """`docs` with repeated passages taken out of the texts, other columns as
-    they are. A character that a cut splits goes with it."""
-    cut = cut_repeats(docs).select(F.col("key").alias("__key"), F.try_validate_utf8(F.col("kept").cast("string")).alias("__kept"), "kept")
+def drop_repeats(docs: DataFrame, length: int = LENGTH, by_word: bool = False) -> DataFrame:
+    """`docs` with repeated passages of `length` bytes, or words, and more taken
+    out of the texts, other columns as they are. A character that a cut splits
+    goes with it."""
+    cut = cut_repeats(docs, length, by_word).select(F.col("key").alias("__key"), F.try_validate_utf8(F.col("kept").cast("string")).alias("__kept"), "kept")
     whole = F.coalesce("__kept", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     text = F.when(F.col("__key").isNull(), F.col("text")).otherwise(whole)
     joined = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(cut, F.col("__row") == F.col("__key"), "left")

@@ -108,6 +108,16 @@ def test_repeats_are_cut_from_51_words_on(spark):
     assert left == {i: f"{a}  {b}" if i < 2 else rows[i][1] for i, (a, b) in enumerate(parts)}
 
 
+def test_a_repeated_row_keeps_its_text_once(spark):
+    rng = random.Random(9)
+    prose = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(120))
+    one, other, nameless, last = (prose() for _ in range(4))
+    rows = [(1, one), (1, one), (2, other), (None, nameless), (None, nameless), (None, last)]
+    docs = spark.createDataFrame([(i, t, 0.0, 0) for i, t in rows], SCHEMA).repartition(3)
+    left = corpus_pipeline.cut_repeats(spark, corpus_pipeline.keep_one_of_each(spark, docs, ""), "")
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter({(1, one): 1, (2, other): 1, (None, nameless): 1, (None, last): 1})
+
+
 def test_benchmark_items_are_found_with_edits(spark, none):
     rng = random.Random(3)
     prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))

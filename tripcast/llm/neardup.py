@@ -197,9 +197,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
-    """`docs` with one document of each group left, columns as they are."""
+    """`docs` with one document of each group left, columns as they are. Of rows
+    that repeat an id one is left; rows without an id are told apart by text."""
     dropped = group_near_duplicates(docs, width).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(dropped, "doc_id", "left_anti").withColumn("__nameless", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)))
+    return left.dropDuplicates(["doc_id", "__nameless"]).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from tripcast.sources.staging import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    trusted = quality.trusted_sample(read_table(spark, tables_dir, "labels"))
+    fitted = quality.fit(docs, read_table(spark, tables_dir, "labels"))
     # Stored first: a filter on it would otherwise work out every measure again.
-    judged = materialize(quality.measure(docs, quality.fit_log_ratios(docs, trusted), name="__quality"))
+    judged = materialize(quality.measure(docs, *fitted, name="__quality"))
     return judged.filter("__quality.kept").drop("__quality")
 
 

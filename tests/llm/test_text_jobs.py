@@ -64,6 +64,19 @@ def test_quality_counts_match_plain_python(docs, texts, none):
     assert quality.measure(none, ratios).count() == 0
 
 
+def test_quality_keeps_a_language_that_few_trusted_documents_are_in(spark):
+    rng = random.Random(4)
+    words = {lang: ["".join(rng.choice(letters) for _ in range(5)) for _ in range(200)] for lang, letters in (("aa", "abcdefg"), ("bb", "opqrstu"))}
+    junk = ["".join(rng.choice("hijklmn") for _ in range(5)) for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(words[lang], k=120)), lang) for i in range(600) for lang in ["bb" if i % 3 == 0 else "aa"]]
+    rows += [(i, " ".join(rng.choices(junk, k=120)), "aa") for i in range(600, 700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 600)) for i, _, lang in rows if i % 2 and (lang == "aa" or i % 5 == 0)], "doc_id long, quality int")
+    judged = quality.measure(docs, *quality.fit(docs, labels)).select("doc_id", "quality").collect()
+    assert sorted(r.doc_id for r in judged if r.quality.kept) == list(range(600))
+    assert quality.best_threshold([0.0, 1.0], [3.0, 4.0]) == 2.0 and quality.best_threshold([], [1.0]) == -math.inf
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, none):
     sets = []
     for text in texts:

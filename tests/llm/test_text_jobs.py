@@ -177,6 +177,12 @@ def test_language_model_base_scores_and_normalisation(docs, texts):
     assert abs(chance.sum() - (1 - 0.1 / (total + 0.1 * (distinct + 1)))) < 0.01
 
 
+def test_language_model_keeps_rare_pairs_of_a_large_corpus(spark):
+    training = spark.createDataFrame([("x " * 4_000_000,), *[("rare pair",)] * 3], "text string")
+    _, numbers, trie = ngrams.fit(training)
+    assert trie.find(0, np.array([numbers[b"rare"]]), np.array([numbers[b"pair"]]))[0] >= 0
+
+
 def test_monotone_sequences_are_searchable():
     rng = np.random.default_rng(1)
     for top in (1, 90, 10**9, 2**40):

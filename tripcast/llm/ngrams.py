@@ -19,9 +19,9 @@ from tripcast.llm.texts import hash_split, read_table
 from tripcast.sources.staging import materialize
 
 ORDER = 3
-#: An n-gram is in the trie if it makes up this share of the training tokens,
-#: so there can be at most a million of each length, at any corpus size.
-MIN_SHARE = 1e-6
+#: An n-gram is in the trie if the training texts hold it so many times, at any
+#: corpus size. The trie grows with the corpus and must fit in memory.
+MIN_COUNT = 2
 DISCOUNT = 0.75
 #: Added to the count of every word, and of one unseen word.
 PRIOR = 0.1
@@ -146,8 +146,7 @@ def fit(training: DataFrame) -> tuple[DataFrame, dict, Trie]:
     context = training.sparkSession.sparkContext
     counts = materialize(training.select("text").mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(1.0, MIN_SHARE * total)
-    listed = counts.filter((F.col("n") >= least) | (F.col("word") == F.lit(END))).toPandas().sort_values("word")
+    listed = counts.filter((F.col("n") >= MIN_COUNT) | (F.col("word") == F.lit(END))).toPandas().sort_values("word")
     numbers = {bytes(word): i for i, word in enumerate(listed["word"])}
     own = listed["n"].to_numpy(dtype=np.float64)
     trie = Trie(len(numbers))
@@ -173,7 +172,7 @@ def fit(training: DataFrame) -> tuple[DataFrame, dict, Trie]:
                     yield pd.DataFrame({"key": keys, "n": n})
 
         found = training.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        table = found.filter(F.col("n") >= least).toPandas().sort_values("key")
+        table = found.filter(F.col("n") >= MIN_COUNT).toPandas().sort_values("key")
         keys, n = table["key"].to_numpy(dtype=np.int64), table["n"].to_numpy(dtype=np.float64)
         parents, last = keys // max(trie.words, 1), keys % max(trie.words, 1)
         taken = np.bincount(parents, weights=n - DISCOUNT, minlength=len(last_counts))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import cleaning, demand, fares, features, linear, profiling, questions, quotes, routes, zones
 from tripcast.sources import landing, schemas
-from tripcast.sources.lake import run_lake
+from tripcast.sources.lake import deployment_lake
 from tripcast.sources.staging import materialize
 from tripcast.sources.tables import TripTables
 
@@ -131,12 +131,14 @@ def hourly_pickup_demand(spark, tables_dir, as_of: dt.datetime | None = None):
 
 
 def trim_demand_history(spark, tables_dir, as_of: dt.datetime | None = None):
-    """The last two years of the hourly series.
+    """The last two years of the hourly series before `as_of`, by default the
+    end of the newest file month, so that corrupt future clocks don't count.
 
     The series has at most one row per zone and hour, however many trips
     there are, so it is computed once and kept: the trip scan is not
     repeated for the latest hour and for the grid's span.
     """
+    as_of = as_of or landing.end_of_newest_month(_tables(spark, tables_dir).trips())
     return demand.trim_history(materialize(hourly_pickup_demand(spark, tables_dir, as_of)))
 
 
@@ -261,16 +263,40 @@ def ground_truth_eval(spark, tables_dir):
     )
 
 
-def champion_challenger(spark, tables_dir, lake=None):
-    """Decides whether the newest version replaces the champion, and writes
-    the model registry back with the champion alias on the decided version."""
-    t = _tables(spark, tables_dir)
-    decision = linear.champion_challenger(_test_inputs(spark, tables_dir), t.model_versions(), t.model_terms())
+def _move_champion(spark, tables_dir, decision, lake=None):
+    """Saves the model registry with the champion alias on the decided version."""
+    lake = lake or deployment_lake(spark, tables_dir)
+    read_at, _ = lake.release()
+    versions = _tables(spark, tables_dir).model_versions()
     new_champion = decision.first()["new_champion_version"]
-    (lake or run_lake(spark)).save_snapshot(linear.move_alias(t.model_versions(), new_champion), "model_versions")
+    if new_champion is None:
+        raise ValueError("no fare model is registered")
+    lake.publish({"model_versions": linear.move_alias(versions, new_champion)}, read_at)
+    return lake.table("model_versions")
+
+
+def _champion_decision(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return linear.champion_challenger(_test_inputs(spark, tables_dir), t.model_versions(), t.model_terms())
+
+
+def champion_challenger(spark, tables_dir, lake=None):
+    """Decides whether the newest version replaces the champion, and saves
+    the model registry with the champion alias on the decided version."""
+    decision = _champion_decision(spark, tables_dir)
+    if decision.first()["new_champion_version"] is not None:
+        _move_champion(spark, tables_dir, decision, lake)
     return decision
 
 
+def promote_champion(spark, tables_dir, lake=None):
+    """Moves the champion alias to the version that wins against the champion
+    and returns the model registry as saved; fails without a registered version."""
+    if linear.newest_version(_tables(spark, tables_dir).model_versions()) is None:
+        raise ValueError("no fare model is registered")
+    return _move_champion(spark, tables_dir, _champion_decision(spark, tables_dir), lake)
+
+
 # Fare quotes ---------------------------------------------------------------------------
 
 

@@ -6,13 +6,14 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators import routes, zones
 from tripcast.plans import batch
 from tripcast.sources.staging import materialize
-from tripcast.sources.lake import fresh_folder, shared_root
+from tripcast.sources.lake import Lake, deployment_lake, fresh_folder, is_missing_path, shared_root
 from tripcast.sources.tables import TripTables
 
 PAIR_SCHEMA = (
@@ -59,8 +60,9 @@ def load_lookups(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     }
     try:
         out["borough_pair_stats"] = spark.read.schema(BOROUGH_SCHEMA).parquet(f"{out_dir}/borough_pair_stats")
-        out["borough_pair_stats"].limit(1).collect()
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         out["borough_pair_stats"] = spark.createDataFrame([], BOROUGH_SCHEMA)
     doc = spark.read.text(f"{out_dir}/zone_flags")
     parsed = doc.select(
@@ -77,21 +79,16 @@ def load_lookups(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return out
 
 
-def publish_route_stats(spark: SparkSession, tables_dir: str, lake=None) -> dict[str, DataFrame]:
-    """Saves the three route-statistics tables as snapshot tables, each
-    replacing its previous version, and returns them as stored."""
-    from tripcast.sources.lake import run_lake
-
-    lake = lake or run_lake(spark)
-    t = TripTables(spark, tables_dir)
-    pairs, boroughs, global_stats = routes.route_stats(
-        batch.trip_features(spark, tables_dir), t.zones(), keep=materialize
-    )
-    return {
-        "zone_pair_stats": lake.save_snapshot(pairs, "zone_pair_stats"),
-        "borough_pair_stats": lake.save_snapshot(boroughs, "borough_pair_stats"),
-        "global_route_stats": lake.save_snapshot(global_stats, "global_route_stats"),
-    }
+def publish_route_stats(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Saves the three route-statistics tables together, in the place of their
+    previous versions, and counts the rows that each holds by its name."""
+    lake = lake or deployment_lake(spark, tables_dir)
+    zones_table = TripTables(spark, tables_dir).zones()
+    stats = routes.route_stats(batch.trip_features(spark, tables_dir), zones_table, keep=materialize)
+    names = ("zone_pair_stats", "borough_pair_stats", "global_route_stats")
+    lake.publish(dict(zip(names, stats)))
+    counts = [lake.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names]
+    return counts[0].union(counts[1]).union(counts[2])
 
 
 def export_scoring_lookups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,5 +114,18 @@ UNION ALL SELECT 'zone_flags', count(*) FROM ({ZONE_FLAGS_SQL})
 """
 
 
+def _published_counts_sql() -> str:
+    from tripcast.operators.routes import BOROUGH_PAIR_STATS_SQL, ZONE_PAIR_STATS_SQL
+
+    return f"""
+SELECT 'zone_pair_stats' AS table_name, count(*) AS row_count FROM ({ZONE_PAIR_STATS_SQL})
+UNION ALL SELECT 'borough_pair_stats', count(*) FROM ({BOROUGH_PAIR_STATS_SQL})
+UNION ALL SELECT 'global_route_stats', 1
+"""
+
+
+# Reference SQL (DuckDB) of the rows each published statistics table holds.
+PUBLISH_ROUTE_STATS_SQL = _published_counts_sql()
+
 # Reference SQL (DuckDB) of the rows each exported artifact holds.
 EXPORT_SCORING_LOOKUPS_SQL = _export_counts_sql()

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.stats import regression_metrics
 from tripcast.operators import fares, linear, models
+from tripcast.operators.boosting import BoostedTrees, Settings
 from tripcast.plans import batch
 from tripcast.sources.staging import materialize
-from tripcast.sources.lake import Lake, run_lake
+from tripcast.sources.lake import Lake, deployment_lake, fresh_folder
 
 METRICS = ("test_rows", "mae", "rmse", "r2", "pct_within_2usd", "pct_within_10pct")
 
@@ -40,15 +41,21 @@ def fit_ridge_fare_model(spark, tables_dir, alpha: float = 1.0) -> DataFrame:
     return models.weights_frame(spark, weights)
 
 
+def save_fare_model(model: BoostedTrees, lake: Lake) -> None:
+    """Puts the boosted fare model in the place of the saved one."""
+    folder = fresh_folder(lake.path("fare_model"), "v")
+    model.save(lake.spark, folder)
+    lake.release_folders({"fare_model": folder})
+
+
 def fit_boosted_fare_model(
-    spark, tables_dir, trees: int = models.FARE_TREES, lake: Lake | None = None
+    spark, tables_dir, how: Settings = models.FARE_BOOSTER, lake: Lake | None = None
 ) -> DataFrame:
     """Boosted fare model: test-month accuracy against the baseline; the
     fitted model is saved for scoring."""
     train, test = split_frame(spark, tables_dir)
-    model = models.fit_fare_booster(fares.model_inputs(train), trees=trees)
-    target = lake or run_lake(spark)
-    model.write().overwrite().save(target.path("models/fare_booster"))
+    model = models.fit_fare_booster(fares.model_inputs(train), how)
+    save_fare_model(model, lake or deployment_lake(spark, tables_dir))
     scored = model.transform(fares.model_inputs(test).filter(F.col(fares.TARGET).isNotNull()))
     base = fares.baseline_predictions(test, fares.pair_median_baseline(train))
     baseline_mae = base.filter(F.col(fares.TARGET).isNotNull()).select(
@@ -70,7 +77,7 @@ def train_fare_models(
     tables_dir,
     fraction: float = 1.0,
     seed: int = 42,
-    trees: int = models.FARE_TREES,
+    how: Settings = models.FARE_BOOSTER,
     alpha: float = 1.0,
     lake: Lake | None = None,
 ) -> DataFrame:
@@ -80,14 +87,14 @@ def train_fare_models(
     Every model is registered with its metrics in the lake's model-run
     table; only eligible ones are also recorded as promotion candidates.
     """
-    lake = lake or run_lake(spark)
+    lake = lake or deployment_lake(spark, tables_dir)
     train, test = split_frame(spark, tables_dir, fraction, seed)
     train_inputs = materialize(fares.model_inputs(train))
     test_inputs = materialize(fares.model_inputs(test).filter(F.col(fares.TARGET).isNotNull()))
     base = fares.baseline_predictions(test, fares.pair_median_baseline(train))
     ridge = models.fit_ridge(train_inputs, alpha)
-    booster = models.fit_fare_booster(train_inputs, trees=trees)
-    booster.write().overwrite().save(lake.path("models/fare_booster"))
+    booster = models.fit_fare_booster(train_inputs, how)
+    save_fare_model(booster, lake)
     ridge_scored = test_inputs.withColumn("prediction", linear.linear_prediction(ridge))
     boosted_scored = booster.transform(test_inputs)
     metrics = (
@@ -100,17 +107,20 @@ def train_fare_models(
     baseline_mae = next(r["mae"] for r in rows if r["model"] == "baseline")
     result = linear.with_improvement(out, F.lit(baseline_mae))
     registered = result.withColumn("registered_at", F.current_timestamp())
-    lake.save_snapshot(registered, "model_runs")
-    finite = F.col("mae").isNotNull() & ~F.isnan("mae")
-    lake.save_snapshot(registered.filter(F.col("eligible") & finite), "model_candidates")
-    lake.save_snapshot(models.weights_frame(spark, ridge), "ridge_weights")
+    lake.publish(
+        {
+            "model_runs": registered,
+            "model_candidates": registered.filter("eligible"),
+            "ridge_weights": models.weights_frame(spark, ridge),
+        }
+    )
     return result
 
 
-def feature_importance(spark, tables_dir, k: int = 10, trees: int = models.FARE_TREES) -> DataFrame:
+def feature_importance(spark, tables_dir, k: int = 10, how: Settings = models.FARE_BOOSTER) -> DataFrame:
     """The k inputs the boosted fare model relies on most, ranked."""
     train, _ = split_frame(spark, tables_dir)
-    model = models.fit_fare_booster(fares.model_inputs(train), trees=trees)
+    model = models.fit_fare_booster(fares.model_inputs(train), how)
     ranked = models.top_importances(model, k)
     return spark.createDataFrame(
         [(i + 1, name, value) for i, (name, value) in enumerate(ranked)],

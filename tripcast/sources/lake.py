@@ -1,13 +1,21 @@
 """The curated lake: a feature table partitioned by processing month,
 snapshot tables, scoring lookups and run logs, all as Parquet under one
-root on shared storage, registered by name in the session catalog."""
+root on shared storage, registered by name in the session catalog.
+
+Snapshot tables live in releases. A release is one small file that names the
+folder of every snapshot; it is written last, so several tables change together
+or not at all, and any later session finds them again.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DATABASE = "tripcast"
@@ -40,6 +48,24 @@ def run_lake(spark: SparkSession, prefix: str = "tripcast-run") -> "Lake":
     return Lake(spark, root, database=f"{DATABASE}_{root.rsplit('-', 1)[-1]}")
 
 
+def deployment_lake(spark: SparkSession, tables_dir: str) -> "Lake":
+    """The lasting lake of the deployment whose raw tables lie in `tables_dir`:
+    later runs and other sessions find the same one."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return Lake(spark, f"{shared_root(spark).rstrip('/')}/{DATABASE}/{name}", database=f"{DATABASE}_{name}")
+
+
+class ReleaseConflict(RuntimeError):
+    """Somebody else released tables since they were read."""
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+RELEASE_SCHEMA = "number bigint, folders map<string, string>"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -77,6 +103,10 @@ class Lake:
         )
 
     def table(self, name: str) -> DataFrame:
+        """The table of that name; a snapshot is read as last released, whoever did that."""
+        folder = self.release()[1].get(name)
+        if folder and self.location(name).removeprefix("file:") != folder.removeprefix("file:"):
+            self._point(name, self.spark.read.parquet(folder).schema, folder)
         return self.spark.table(self.qualified(name))
 
     # Feature table -----------------------------------------------------
@@ -124,14 +154,54 @@ class Lake:
 
     # Snapshots -----------------------------------------------------------
 
-    def save_snapshot(self, df: DataFrame, name: str) -> DataFrame:
-        """Writes a derived table in full into a new folder and repoints its
-        name there, replacing the previous snapshot for every later reader."""
-        location = fresh_folder(self.path(name), "v")
-        df.write.mode("errorifexists").parquet(location)
+    def release(self) -> tuple[int, dict[str, str]]:
+        """Number and folders of the newest release; 0 and none before the first."""
+        listed = self.spark.read.schema(RELEASE_SCHEMA).option("recursiveFileLookup", "true")
+        try:
+            newest = listed.json(self.path("releases")).orderBy(F.col("number").desc()).first()
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
+            newest = None
+        return (newest["number"], dict(newest["folders"])) if newest else (0, {})
+
+    def _point(self, name: str, schema: T.StructType, folder: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.register(name, df.schema, path=location)
+        self.register(name, schema, path=folder)
+
+    def publish(self, tables: dict[str, DataFrame], read_at: int | None = None) -> int:
+        """Replaces the named snapshots together and returns the release's number.
+
+        Each table is first written in full to a new folder. If that fails for
+        any, the release before stays. With `read_at`, the number of the release
+        that the tables were worked out from, nothing is replaced if there has
+        been another one since.
+        """
+        folders = {}
+        for name, df in tables.items():
+            folders[name] = fresh_folder(self.path(name), "v")
+            df.write.mode("errorifexists").parquet(folders[name])
+        return self.release_folders(folders, read_at)
+
+    def release_folders(self, folders: dict[str, str], read_at: int | None = None) -> int:
+        """Puts finished folders in service under their names, in one step."""
+        while True:
+            number, before = self.release()
+            if read_at is not None and number != read_at:
+                raise ReleaseConflict(f"release {number} came after release {read_at} was read")
+            row = self.spark.createDataFrame([(number + 1, before | folders)], RELEASE_SCHEMA)
+            try:
+                row.coalesce(1).write.mode("errorifexists").json(f"{self.path('releases')}/{number + 1:08d}")
+                return number + 1
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+
+    def save_snapshot(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes a derived table in full and puts it in the place of its
+        previous version for every later reader."""
+        self.publish({name: df})
         return self.table(name)
 
     # Run log -------------------------------------------------------------

@@ -67,6 +67,14 @@ def loaded_months(trips: DataFrame) -> DataFrame:
     )
 
 
+def end_of_newest_month(trips: DataFrame) -> dt.datetime | None:
+    """Midnight after the newest month that a source file names; None without
+    one. Pickups from then on can only be corrupt clocks."""
+    sf = F.col("source_file")
+    month = trips.agg(F.max(file_year(sf).cast("int") * 12 + file_month(sf).cast("int")).alias("m")).first()["m"]
+    return None if month is None else dt.datetime(month // 12, month % 12 + 1, 1)
+
+
 def window_months(today: dt.date, months: int = 18, lag: int = 2) -> list[tuple[str, str]]:
     """The `months` calendar months ending `lag` months before today's month."""
     end = today.year * 12 + (today.month - 1) - lag

@@ -12,6 +12,8 @@ import numpy as np
 WORDS = r"[^\t-\r ]+"
 #: The same with one space before them, and the blanks between, for those that keep it.
 SPACED_WORDS = r" ?[^\t-\r ]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+#: Characters that often follow a word.
+TRAILING = ".,;:!?"
 #: Chunks that a worker remembers before it starts afresh, and their longest length.
 MAX_CHUNKS = 400_000
 MAX_CHARACTERS = 40
@@ -31,23 +33,45 @@ class ChunkEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
         self.chunks = re.compile(pattern).findall
+        # Then texts are folded before they are split, and fewer chunks differ.
+        self.ignores_case = '"type":"Lowercase"' in self.tokenizer.to_str()
+
+    def _join_known(self, chunk: str) -> bool:
+        """Whether a new chunk is a known word with points and commas behind it,
+        which tokenizers part from letters and digits; if so, it is known now."""
+        word = chunk.rstrip(TRAILING)
+        if word == chunk or not word or not word[-1].isalnum():
+            return False
+        ids, rest = self.get(word), self.get(chunk[len(word) :])
+        if ids is None or rest is None:
+            return False
+        self[chunk] = ids + rest
+        return True
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
+        if self.ignores_case:
+            texts = [text.lower() if text.isascii() and "<|" not in text else text for text in texts]
         split = [self.chunks(text) for text in texts]
-        new = list(set().union(*split).difference(self)) if split else []
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for chunk, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+        new = set().union(*split).difference(self) if split else set()
+        # Words and endings first, so that what is made of them needs no encoding.
+        parts = {c.rstrip(TRAILING) for c in new} | {c[len(c.rstrip(TRAILING)) :] for c in new}
+        self._learn(list(parts.difference(self, [""])))
+        self._learn([chunk for chunk in new if chunk not in self and not self._join_known(chunk)])
         out = [b"".join(map(self.__getitem__, chunks)) for chunks in split]
         if len(self) > MAX_CHUNKS:
             self.clear()
         else:
-            for chunk in new:
+            for chunk in (new | parts) - {""}:
                 if len(chunk) > MAX_CHARACTERS:
                     del self[chunk]
         return out
 
+    def _learn(self, new: list[str]) -> None:
+        for start in range(0, len(new), 10_000):
+            some = new[start : start + 10_000]
+            for chunk, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
+                self[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+
 
 #: The encoder in use, kept while a worker lives.
 _encoders: dict[tuple, ChunkEncoder] = {}

@@ -25,11 +25,15 @@ def body_text(body: Column) -> Column:
 def parse_document(text: Column) -> Column:
     """VARIANT of a text that is one JSON value and nothing more; else null.
 
-    The parser stops at the end of the first value, so the text is placed
-    inside an object whose last field must still be found after it."""
+    The parser stops at the end of the first value. Inside an object, whose last
+    field must still be found, a text that ends early or late shows; inside an
+    array, one that goes on with further values or fields does.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit('{"_body":'), text, F.lit(',"_end":1}')))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     ended = F.try_variant_get(wrapped, "$._end", "int") == 1
-    return F.when(ended, F.variant_get(wrapped, "$._body", "variant"))
+    alone = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(ended & alone, F.variant_get(wrapped, "$._body", "variant"))
 
 
 def parsed_body(body: Column) -> Column:

@@ -8,7 +8,7 @@ the request stream, so requests are never shuffled to meet them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions import quotes as rules
@@ -144,35 +144,43 @@ def quote_features(validated: DataFrame, pair_stats, borough_stats, global_stats
     return _with_model_inputs(est, flags).select("request_id", *MODEL_INPUTS)
 
 
-def price_quotes(
-    validated: DataFrame,
-    pair_stats: DataFrame,
-    borough_stats: DataFrame,
-    global_stats: DataFrame,
-    flags: DataFrame,
-    weights: dict[str, float],
-    min_fare: float = MIN_FARE,
-) -> DataFrame:
-    """One row per request: max(prediction, min_fare) rounded to cents,
-    halves up, in USD; an invalid request keeps its error and gets no fare.
+def request_inputs(validated: DataFrame, pair_stats, borough_stats, global_stats, flags) -> DataFrame:
+    """Every request with its model inputs, in place: valid and invalid ones flow
+    through the same left joins, so none is joined back to the request list."""
+    return _with_model_inputs(estimate_distance(_request_zones(validated), pair_stats, borough_stats, global_stats, flags), flags)
 
-    Every request flows through the same left joins and projections, so the
-    batch is scored in place, without a join back to the request list.
-    """
-    est = estimate_distance(_request_zones(validated), pair_stats, borough_stats, global_stats, flags)
-    scored = _with_model_inputs(est, flags)
-    fare = F.round(F.greatest(linear_prediction(weights), F.lit(float(min_fare))), 2)
+
+def priced(scored: DataFrame, prediction: Column, min_fare: float = MIN_FARE, with_source: bool = False) -> DataFrame:
+    """One row per request: max(prediction, min_fare) rounded to cents, halves up,
+    in USD; an invalid request keeps its error and gets no fare. `with_source`
+    adds where the distance came from."""
+    fare = F.round(F.greatest(prediction, F.lit(float(min_fare))), 2)
     valid = F.coalesce(F.col("valid"), F.lit(False))
     return scored.select(
         "request_id",
         "valid",
         "error_kind",
         "error_field",
+        *([F.when(valid, F.col("distance_source")).alias("distance_source")] if with_source else []),
         F.when(valid, fare).alias("estimated_fare_total"),
         F.when(valid, F.lit(CURRENCY)).alias("currency"),
     )
 
 
+def price_quotes(
+    validated: DataFrame,
+    pair_stats: DataFrame,
+    borough_stats: DataFrame,
+    global_stats: DataFrame,
+    flags: DataFrame,
+    weights: dict[str, float],
+    min_fare: float = MIN_FARE,
+) -> DataFrame:
+    """A fare or an error for every request, with a linear model."""
+    scored = request_inputs(validated, pair_stats, borough_stats, global_stats, flags)
+    return priced(scored, linear_prediction(weights), min_fare)
+
+
 # Reference SQL (DuckDB) of request validation, with DuckDB's own JSON reader.
 VALIDATE_QUOTE_REQUESTS_SQL = r"""
 WITH b AS (

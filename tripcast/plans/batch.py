@@ -8,6 +8,7 @@ trip records up; nothing is precomputed or cached between them.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -381,10 +382,22 @@ def schema_presence_matrix(spark, tables_dir):
     return schemas.presence_matrix(_tables(spark, tables_dir).file_schemas())
 
 
-def schema_gap_audit(spark, tables_dir, known_gaps=None, enforce: bool = False):
-    """Columns missing from some months, checked against the documented gaps."""
+def save_schema_gaps(spark, tables_dir, known_gaps=None, lake=None) -> None:
+    """Saves the columns missing from some months, then fails if any gap is not
+    documented, naming the columns."""
+    lake = lake or deployment_lake(spark, tables_dir)
     gaps = schemas.schema_gaps(_tables(spark, tables_dir).file_schemas(), known_gaps)
-    return schemas.enforce_known_gaps(gaps) if enforce else gaps
+    schemas.enforce_known_gaps(lake.save_snapshot(gaps, "schema_gaps"))
+
+
+def schema_gap_audit(spark, tables_dir, known_gaps=None, lake=None):
+    """Runs the audit of schema gaps and returns the rows it saved, also when it failed."""
+    lake = lake or deployment_lake(spark, tables_dir)
+    try:
+        save_schema_gaps(spark, tables_dir, known_gaps, lake)
+    except schemas.UndocumentedSchemaGap as error:
+        logging.getLogger(__name__).warning("%s", error)
+    return lake.table("schema_gaps")
 
 
 # Questions -----------------------------------------------------------------------------

@@ -139,6 +139,15 @@ class Lake:
         empty.write.mode("overwrite").parquet(target)
         self.spark.sql(f"REFRESH TABLE {self.qualified(FEATURE_TABLE)}")
 
+    def add_feature_columns(self, new: T.StructType) -> None:
+        """Gives the feature table further columns, which stored months read as null."""
+        stored, location = self.features().schema, self.location(FEATURE_TABLE)
+        fields = [f for f in stored if f.name not in PARTITION_COLUMNS] + list(new)
+        self.spark.sql(f"DROP TABLE {self.qualified(FEATURE_TABLE)}")
+        schema = T.StructType([*fields, *(stored[name] for name in PARTITION_COLUMNS)])
+        self.register(FEATURE_TABLE, schema, PARTITION_COLUMNS, path=location)
+        self.spark.sql(f"ALTER TABLE {self.qualified(FEATURE_TABLE)} RECOVER PARTITIONS")
+
     def features(self) -> DataFrame:
         return self.table(FEATURE_TABLE)
 

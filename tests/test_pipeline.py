@@ -3,6 +3,7 @@ built here and on the small scale."""
 
 import datetime as dt
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -141,9 +142,10 @@ def test_schema_gap_audit_fails_on_undocumented(spark, small_dir):
     rows = {r["column_name"]: r for r in gaps.collect()}
     assert rows["cbd_congestion_fee"]["documented"] and rows["cbd_congestion_fee"]["missing_months"] == ["2024-12"]
     with pytest.raises(schemas.UndocumentedSchemaGap):
-        batch.schema_gap_audit(spark, small_dir, enforce=True)
+        batch.save_schema_gaps(spark, small_dir)
     known = {k: list(v["missing_months"]) for k, v in rows.items()}
-    assert batch.schema_gap_audit(spark, small_dir, known_gaps=known, enforce=True).count() == len(rows)
+    batch.save_schema_gaps(spark, small_dir, known)
+    assert batch.schema_gap_audit(spark, small_dir, known).filter("documented").count() == len(rows)
 
 
 def test_conform_nulls_missing_columns(spark, small_dir):
@@ -191,11 +193,11 @@ def test_snapshots_replace_and_alias_moves(spark, small_dir, scratch_dir):
     from tripcast.plans import lookups
 
     lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_snap")
-    first = lookups.publish_route_stats(spark, small_dir, lake)
-    n = first["zone_pair_stats"].count()
-    again = lookups.publish_route_stats(spark, small_dir, lake)
-    assert again["zone_pair_stats"].count() == n
-    assert lake.table("global_route_stats").count() == 1
+    first = {r["table_name"]: r["row_count"] for r in lookups.publish_route_stats(spark, small_dir, lake).collect()}
+    again = {r["table_name"]: r["row_count"] for r in lookups.publish_route_stats(spark, small_dir, lake).collect()}
+    assert again == first and first["global_route_stats"] == 1
+    clean = batch.clean_trips(spark, small_dir).count()
+    assert lake.table("zone_pair_stats").agg(F.sum("trip_count")).first()[0] == clean
     decision = batch.champion_challenger(spark, small_dir, lake).first()
     registry = lake.table("model_versions").filter("alias = 'champion'").collect()
     assert [r["model_version"] for r in registry] == [decision["new_champion_version"]]
@@ -297,8 +299,8 @@ def test_demand_model_forecast_and_top_zones(spark, small_dir, scratch_dir):
     from tripcast.plans import forecasting
 
     lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_demand")
-    run = forecasting.train_demand(spark, small_dir, trees=4, lake=lake)
-    assert run.model.stages[-1].getNumTrees == 4
+    run = forecasting.train_demand(spark, small_dir, replace(models.DEMAND_BOOSTER, rounds=4), lake=lake)
+    assert max(run.model.nodes["tree"].to_pylist()) == 4
     metrics = run.metrics.first()
     naive = batch.seasonal_naive_demand(spark, small_dir).first()
     assert metrics["test_rows"] == naive["test_rows"]
@@ -326,7 +328,7 @@ def test_train_fare_models_rows_are_consistent(spark, small_dir, scratch_dir):
     from tripcast.plans import training
 
     lake = Lake(spark, f"{scratch_dir}/lake", database="tripcast_test_train")
-    rows = {r["model"]: r for r in training.train_fare_models(spark, small_dir, trees=4, lake=lake).collect()}
+    rows = {r["model"]: r for r in training.train_fare_models(spark, small_dir, how=replace(models.FARE_BOOSTER, rounds=4), lake=lake).collect()}
     assert set(rows) == {"baseline", "ridge", "boosted"}
     assert rows["baseline"]["improvement_pct"] == 0.0 and rows["baseline"]["eligible"] is False
     for name in ("ridge", "boosted"):
@@ -379,7 +381,7 @@ def test_latest_month_rows_are_the_newest_partition(spark, odd_dir):
 def test_feature_importance_ranks_model_inputs(spark, small_dir):
     from tripcast.plans import training
 
-    rows = training.feature_importance(spark, small_dir, trees=4).collect()
+    rows = training.feature_importance(spark, small_dir, how=replace(models.FARE_BOOSTER, rounds=4)).collect()
     assert [r["importance_rank"] for r in rows] == list(range(1, len(rows) + 1))
     assert {r["feature"] for r in rows} <= set(fares.MODEL_INPUTS)
     values = [r["importance"] for r in rows]

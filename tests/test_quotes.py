@@ -187,3 +187,11 @@ def test_trailing_text_and_newlines_are_refused(spark):
     assert found[0] == (True, None)
     assert found[1] == found[2] == (False, "invalid_json")
     assert not found[3][0]
+
+
+def test_an_object_followed_by_more_is_not_json(spark):
+    good = '{"pickup_zone": 1, "dropoff_zone": 2, "pickup_datetime": "2025-07-01 10:00:00"}'
+    bodies = [good, f" {good}\n", good + ',"x":{"y":2}', good + ',"_end":1', good + "," + good, good + "}", good[:-1], "[" + good + "]", "null"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    found = {r.request_id: r.error_kind for r in quotes.validate_requests(rows).collect()}
+    assert found == {0: None, 1: None, **dict.fromkeys(range(2, 7), "invalid_json"), 7: "missing", 8: "missing"}

@@ -4,6 +4,7 @@ naive pair-median baseline."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,14 +92,22 @@ def check_split_sizes(split: DataFrame) -> tuple[int, int]:
     return row["train"], row["test"]
 
 
-def model_inputs(frame: DataFrame) -> DataFrame:
-    """The seventeen model inputs as doubles; all four season columns exist."""
+def finite_rows(rows: DataFrame) -> DataFrame:
+    """Rows with a finite distance and target, which every model can be judged on."""
+    limit = F.lit(float("inf"))
+    return rows.filter((F.abs("trip_distance") < limit) & (F.abs(TARGET) < limit))
+
+
+def model_inputs(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The seventeen model inputs as doubles; all four season columns exist.
+    Columns named in `keep` stay too."""
     numeric = [c for c in MODEL_INPUTS if not c.startswith("season_")]
     return frame.select(
         "tpep_pickup_datetime",
         TARGET,
         *[F.col(c).cast("double").alias(c) for c in numeric],
         *[col.alias(name) for name, col in season_one_hot(F.col("season")).items()],
+        *keep,
     )
 
 

@@ -77,6 +77,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.has_releases = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -164,15 +165,16 @@ class Lake:
     # Snapshots -----------------------------------------------------------
 
     def release(self) -> tuple[int, dict[str, str]]:
-        """Number and folders of the newest release; 0 and none before the first."""
-        listed = self.spark.read.schema(RELEASE_SCHEMA).option("recursiveFileLookup", "true")
-        try:
-            newest = listed.json(self.path("releases")).orderBy(F.col("number").desc()).first()
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
-            newest = None
-        return (newest["number"], dict(newest["folders"])) if newest else (0, {})
+        """Number and folders of the newest release. A new lake gets release 0,
+        which names no tables."""
+        folder = self.path("releases")
+        if not self.has_releases:
+            start = self.spark.createDataFrame([(0, {})], RELEASE_SCHEMA).coalesce(1)
+            start.write.mode("ignore").json(f"{folder}/{0:08d}")
+            self.has_releases = True
+        listed = self.spark.read.schema(RELEASE_SCHEMA).option("recursiveFileLookup", "true").json(folder)
+        newest = listed.orderBy(F.col("number").desc()).first()
+        return newest["number"], dict(newest["folders"] or {})
 
     def _point(self, name: str, schema: T.StructType, folder: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")

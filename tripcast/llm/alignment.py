@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.texts import read_table
-from tripcast.llm.vocabulary import SPACED_WORDS, blocks, chunk_encoder
+from tripcast.llm.vocabulary import MAX_CHUNKS, SPACED_WORDS, blocks, chunk_encoder
 from tripcast.sources.staging import materialize
 
 #: A token pair found in at least one of so many documents is common. There are at
@@ -36,14 +37,39 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class WordPieces(dict):
+    """Ids of the words met so far, as the piece tokenizer gives them. No piece
+    holds a blank after another character, so words between single blanks can be
+    encoded apart; other texts are encoded whole."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        import sentencepiece
+
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [text.split(" ") if self.by_word and "▁" not in text else [""] for text in texts]
+        split = [None if "" in words else words for words in split]
+        new = list(set().union(*filter(None, split)).difference(self))
+        for word, ids in zip(new, self.model.encode(new, num_threads=1)):
+            self[word] = array("I", ids).tobytes()
+        whole = iter(self.model.encode([t for t, words in zip(texts, split) if not words], num_threads=1))
+        found = [b"".join(map(self.__getitem__, words)) if words else array("I", next(whole)).tobytes() for words in split]
+        if len(self) > MAX_CHUNKS:
+            self.clear()
+        return [np.frombuffer(ids, "<u4") for ids in found]
+
+
 class Tokenizers:
     """Two tokenizers: ids of whole texts, and every id's bytes."""
 
     def __init__(self, byte_level: str, pieces: str):
-        import sentencepiece
-
         self.a = chunk_encoder(byte_level, SPACED_WORDS, special_as_text=True)
-        self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        self.words = WordPieces(pieces)
+        self.b = self.words.model
         code = byte_characters()
         names = {number: name for name, number in self.a.tokenizer.get_vocab(with_added_tokens=True).items()}
         tokens = [names.get(i, "") for i in range(max(names) + 1)]
@@ -59,7 +85,7 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         a = [np.frombuffer(ids, "<u4") for ids in self.a.encode([" " + text for text in texts])]
-        return a, [np.array(ids, dtype=np.uint32) for ids in self.b.encode(texts, num_threads=1)]
+        return a, self.words.encode(texts)
 
 
 #: The tokenizers in use, kept while a worker lives.
@@ -138,18 +164,23 @@ def align_block(tokenizers: Tokenizers, texts: list[str | None]) -> dict[str, li
     for row, first, last in zip(rows, limits, limits[1:]):
         digests[row] = hashlib.sha256(data[first : last - 1]).hexdigest()
 
-    # Equal ids of a group are counted before they meet the other side.
+    # Most groups hold one token of each side, which are a link. In the others,
+    # equal ids are counted before they meet the other side.
+    lone = (count_a == 1) & (count_b == 1)
+    lone_a, lone_b = lone[group_a], lone[group_b]
     sides = [
-        pa.table({"group": group, name: ids}).group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
-        for name, group, ids in (("a", group_a, ids_a), ("b", group_b, ids_b))
+        pa.table({"group": group[more], name: ids[more]}).group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
+        for name, group, ids, more in (("a", group_a, ids_a, ~lone_a), ("b", group_b, ids_b, ~lone_b))
     ]
     linked = sides[0].join(sides[1], "group", join_type="inner", right_suffix="_b", use_threads=False)
-    pair = pc.add(pc.multiply(linked["a"], len(spelling[1])), linked["b"])
+    group = np.concatenate([np.flatnonzero(lone), linked["group"].to_numpy()])
+    first, second = np.concatenate([ids_a[lone_a], linked["a"].to_numpy()]), np.concatenate([ids_b[lone_b], linked["b"].to_numpy()])
+    times = pc.multiply(linked["count_all"], linked["count_all_b"]).to_numpy()
     links = pa.table(
         {
-            "text": pa.array(rows[text_of[linked["group"].to_numpy()]]),
-            "pair": pair,
-            "times": pc.multiply(linked["count_all"], linked["count_all_b"]),
+            "text": rows[text_of[group]],
+            "pair": first * len(spelling[1]) + second,
+            "times": np.concatenate([np.ones(lone.sum(), dtype=np.int64), times]),
         }
     )
     links = links.group_by(["text", "pair"], use_threads=False).aggregate([("times", "sum")])

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Sequence
 
-import numpy as np
-
 #: Runs without a blank, for tokenizers that drop white space.
 WORDS = r"[^\t-\r ]+"
 #: The same with one space before them, and the blanks between, for those that keep it.
@@ -69,8 +68,8 @@ class ChunkEncoder(dict):
     def _learn(self, new: list[str]) -> None:
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
-            for chunk, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+            for chunk, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self[chunk] = array("I", found.ids).tobytes()
 
 
 #: The encoder in use, kept while a worker lives.

@@ -173,6 +173,7 @@ def test_curate_is_idempotent_and_isolates_months(spark, small_dir, scratch_dir)
         curate.curate_month(t.trips(), t.zones(), lake, "2023", "01")
     log = lake.run_log().collect()
     assert [r["success"] for r in log].count(True) == 3
+    assert {r["checks"]["total_records"] for r in log if r["success"] and "month=03" in r["source_file"]} == {first}
 
 
 def test_backfill_reruns_change_nothing(spark, small_dir, scratch_dir):
@@ -183,6 +184,8 @@ def test_backfill_reruns_change_nothing(spark, small_dir, scratch_dir):
     n = lake.features().count()
     curate.backfill(t.trips(), t.zones(), t.file_schemas(), lake)
     assert lake.features().count() == n == sum(r["final_records"] for r in status)
+    log = lake.run_log()
+    assert log.count() == 2 * len(status) and log.filter("checks['total_records'] = final_records").count() == log.count()
     purged = curate.purge_orphans(lake)
     assert purged.filter(F.col("processed_year").isNull()).count() == 0
     assert curate.purge_orphans(lake).count() == purged.count()

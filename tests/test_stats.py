@@ -73,3 +73,19 @@ def test_as_of_is_wall_clock_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [(r["PULocationID"], r["ts"], r["trips"]) for r in got] == [(1, dt.datetime(2025, 3, 9, 1, 0), 1)]
+
+
+def test_quantiles_of_a_whole_table_in_parts(spark):
+    rng = random.Random(3)
+    values = [rng.choice([None, math.nan, -0.0, 0.0, float(rng.randint(-900, 900)), rng.gauss(0, 1e6)]) for _ in range(4000)]
+    rows = [(v, None, 7.0 if v else None) for v in values]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    percents = {f"p{p}": p for p in (0, 1, 25, 50, 75, 99, 100)}
+    got = exact_quantiles(df, [], {c: F.col(c) for c in "abc"}, percents, "rows").first()
+    for name, pct in percents.items():
+        expected = _lower(values, pct)
+        assert got[f"a_{name}"] == expected or math.isnan(got[f"a_{name}"]) and math.isnan(expected), name
+        assert got[f"b_{name}"] is None and got[f"c_{name}"] == 7.0
+    assert (got["rows"], got["a_n"], got["b_n"]) == (4000, sum(v is not None for v in values), 0)
+    empty = exact_quantiles(df.limit(0), [], {"a": F.col("a")}, {"m": "median"}, "rows").first()
+    assert (empty["rows"], empty["a_n"], empty["a_m"]) == (0, 0, None)

@@ -21,8 +21,3 @@ def file_year(source_file: Column) -> Column:
 def file_month(source_file: Column) -> Column:
     """The two digits after `month=`, as text; null when absent or null."""
     return _extract_or_null(source_file, MONTH_PATTERN)
-
-
-def month_file_filter(source_file: Column, year: str, month: str) -> Column:
-    """True for rows of the file of one month, whatever the key's prefix."""
-    return (file_year(source_file) == year) & (file_month(source_file) == month)

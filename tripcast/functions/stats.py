@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcast.sources.staging import materialize
+
 # Rank error of the sketch-based quantiles: at most ceil(n / APPROX_ACCURACY).
 APPROX_ACCURACY = 10000
 
+#: Parts in which the distinct values of a whole table are ranked.
+RANK_PARTS = 200
+
 
 def approx_quantile(col: str, p: float) -> Column:
     """A data value whose rank is within ceil(n / 10000) of the exact one.
@@ -68,6 +73,27 @@ def rollup_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.groupBy(*keys, "_m", "_v").agg(F.sum("_c").alias("_c"))
 
 
+def _rank_in_parts(counts: DataFrame) -> DataFrame:
+    """Value counts of a whole table with `_cum`, the rows up to each value, and `_n`, all rows.
+
+    Sketched bounds cut the values of each measure into parts of about as many
+    distinct ones. Rows are first counted in each part, then values are ranked
+    within theirs, so no task holds them all. The bounds only set the sizes of the
+    parts: the ranks are exact. NaN falls into the last part.
+    """
+    counts = materialize(counts)
+    steps = F.array(*(F.lit(i / RANK_PARTS) for i in range(1, RANK_PARTS)))
+    bounds = counts.filter(~F.isnan("_v")).groupBy("_m").agg(F.percentile_approx("_v", steps, APPROX_ACCURACY).alias("_bounds"))
+    part = F.coalesce(F.size(F.filter("_bounds", lambda bound: bound < F.col("_v"))), F.lit(0))
+    parted = counts.join(F.broadcast(bounds), "_m", "left").withColumn("_part", part).drop("_bounds")
+    measure = Window.partitionBy("_m")
+    sizes = parted.groupBy("_m", "_part").agg(F.sum("_c").alias("_size")).select(
+        "_m", "_part", (F.sum("_size").over(measure.orderBy("_part")) - F.col("_size")).alias("_below"), F.sum("_size").over(measure).alias("_n")
+    )
+    within = F.sum("_c").over(Window.partitionBy("_m", "_part").orderBy("_v"))
+    return parted.join(F.broadcast(sizes), ["_m", "_part"]).withColumn("_cum", F.col("_below") + within)
+
+
 def rank_quantiles(
     counts: DataFrame,
     keys: list[str],
@@ -84,14 +110,15 @@ def rank_quantiles(
     if keys:
         # One exchange on the group keys serves both the ranking window and
         # the final per-group pivot; it moves distinct values, not rows.
-        counts = counts.repartition(*keys)
-    group = Window.partitionBy(*keys, "_m")
-    ranked = counts.withColumns(
-        {
-            "_cum": F.sum("_c").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_n": F.sum("_c").over(group),
-        }
-    )
+        group = Window.partitionBy(*keys, "_m")
+        ranked = counts.repartition(*keys).withColumns(
+            {
+                "_cum": F.sum("_c").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                "_n": F.sum("_c").over(group),
+            }
+        )
+    else:
+        ranked = _rank_in_parts(counts)
 
     def value_at_rank(rank: Column) -> Column:
         return F.min(F.when(F.col("_cum") >= rank, F.col("_v")))

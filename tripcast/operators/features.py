@@ -159,13 +159,20 @@ LEFT JOIN flags df ON m.DOLocationID = df.LocationID
 """
 
 
-def validate_features(features: DataFrame) -> DataFrame:
-    """One-row report of nulls and implausible values; it never drops a row.
+CHECK_NAMES = (
+    "total_records",
+    "null_duration",
+    "null_speed",
+    "null_fare_per_mile",
+    "null_tip_percentage",
+    "speed_over_200",
+    "duration_over_1440",
+)
 
-    Six conditional counts in one aggregation: a single pass over the table
-    with map-side partial counts.
-    """
-    return features.agg(
+
+def feature_checks() -> list[Column]:
+    """CHECK_NAMES: counts of rows, of nulls and of implausible values in derived features."""
+    return [
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.col("duration_minutes").isNull()).alias("null_duration"),
         F.count_if(F.col("avg_speed_kmh").isNull()).alias("null_speed"),
@@ -173,7 +180,16 @@ def validate_features(features: DataFrame) -> DataFrame:
         F.count_if(F.col("tip_percentage").isNull()).alias("null_tip_percentage"),
         F.count_if(F.col("avg_speed_kmh") > 200).alias("speed_over_200"),
         F.count_if(F.col("duration_minutes") > 1440).alias("duration_over_1440"),
-    )
+    ]
+
+
+def validate_features(features: DataFrame) -> DataFrame:
+    """One-row report of nulls and implausible values; it never drops a row.
+
+    Six conditional counts in one aggregation: a single pass over the table
+    with map-side partial counts.
+    """
+    return features.agg(*feature_checks())
 
 
 # Reference SQL (DuckDB) of the feature validation report.

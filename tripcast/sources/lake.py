@@ -64,6 +64,11 @@ def is_missing_path(error: AnalysisException) -> bool:
 
 
 RELEASE_SCHEMA = "number bigint, folders map<string, string>"
+#: `checks` counts nulls and implausible values of the month's derived features.
+RUN_LOG_SCHEMA = (
+    "source_file string, processing_date string, initial_records bigint, final_records bigint, success boolean, "
+    "checks map<string, bigint>"
+)
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -217,25 +222,9 @@ class Lake:
 
     # Run log -------------------------------------------------------------
 
-    def append_run_log(self, record: dict) -> None:
-        """Appends one JSON run record (a single small file) to the run log."""
-        schema = (
-            "source_file string, processing_date string, initial_records bigint, "
-            "final_records bigint, success boolean"
-        )
-        row = [
-            (
-                record.get("source_file"),
-                record.get("processing_date"),
-                record.get("initial_records"),
-                record.get("final_records"),
-                record.get("success"),
-            )
-        ]
-        self.spark.createDataFrame(row, schema).coalesce(1).write.mode("append").json(self.path("run_log"))
+    def append_run_log(self, records: list[dict]) -> None:
+        """Appends one JSON record for each curated month to the run log, all in one small file."""
+        self.spark.createDataFrame(records, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").json(self.path("run_log"))
 
     def run_log(self) -> DataFrame:
-        return self.spark.read.schema(
-            "source_file string, processing_date string, initial_records bigint, "
-            "final_records bigint, success boolean"
-        ).json(self.path("run_log"))
+        return self.spark.read.schema(RUN_LOG_SCHEMA).json(self.path("run_log"))

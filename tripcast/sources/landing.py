@@ -47,13 +47,11 @@ def route_events(events: DataFrame) -> DataFrame:
 
 
 def triggering_events(events: DataFrame) -> DataFrame:
-    """Events that start a monthly load: a created object under raw/ that
-    routes to 'process'. Historical copies and other objects are ignored."""
-    routed = route_events(events).filter(F.col("action") == "process").select("event_id", "year", "month")
-    created = events.filter(
-        (F.col("event_name") == CREATED_EVENT) & F.col("object_key").startswith(RAW_PREFIX)
-    ).select("event_id", "event_time")
-    return created.join(routed, "event_id")
+    """`year` and `month` of each event that starts a monthly load: a created
+    object under raw/ that routes to 'process'. Historical copies and other
+    objects are ignored."""
+    created = (F.col("event_name") == CREATED_EVENT) & F.col("object_key").startswith(RAW_PREFIX)
+    return route_events(events.filter(created)).filter(F.col("action") == "process").select("year", "month")
 
 
 def loaded_months(trips: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import datetime as dt
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Folders that `materialize` wrote in this process.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Computes `df` once for several later uses.
@@ -24,7 +28,21 @@ def materialize(df: DataFrame) -> DataFrame:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     path = f"{root.rstrip('/')}/tables/{stamp}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Frees what `materialize` stored for these results. Call it once all that
+    was worked out from them is stored itself."""
+    for df in tables:
+        path = _folders.pop(df, None)
+        if path:
+            folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+        else:
+            df.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -111,6 +112,18 @@ def test_repeated_bytes_match_plain_python(docs, texts, none):
     assert repeats.drop_repeats(none).count() == 0
 
 
+def test_stages_keep_extra_columns_of_any_name(spark):
+    text = " ".join(f"word{i}" for i in range(150))
+    rows = [(1, f"a {text} b", 1, "x"), (2, f"c {text} d", 2, "y"), (3, None, 3, "z"), (4, "", 4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int, words string")
+    left = sorted(tuple(r) for r in repeats.drop_repeats(docs).collect())
+    assert [(r[0], *r[2:]) for r in left] == [(r[0], *r[2:]) for r in rows]
+    assert max(len(r[1] or "") for r in left) < 10 and left[2][1] is None and left[3][1] == ""
+    named = docs.withColumnsRenamed({"kept": "__words", "words": "_windows"})
+    judged = quality.measure(named, [0.0] * 8, name="q").orderBy("doc_id").collect()
+    assert [(r.doc_id, r["__words"], r["_windows"]) for r in judged] == [(r[0], *r[2:]) for r in rows]
+
+
 def test_repeats_are_cut_from_51_words_on(spark):
     rng = random.Random(8)
     prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(n))
@@ -218,6 +231,30 @@ def test_toxic_words_are_learned_and_held_out_rows_scored(spark):
     assert toxicity.fit_weights(docs, labels.limit(0))["words"] == {}
 
 
+def test_segments_are_the_maximal_runs_of_a_text():
+    def by_halves(scores, first):
+        """The best run, the shortest of equals, then the same on both sides of it."""
+        runs = [(sum(scores[a:b]), a - b, -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        total, _, a, b = max(runs, default=(0, 0, 0, 0))
+        if total <= 0:
+            return []
+        return by_halves(scores[:-a], first) + [(first - a, first + b - 1, total)] + by_halves(scores[b:], first + b)
+
+    rng = random.Random(4)
+    for _ in range(200):
+        hits = [(i, rng.choice([1, 2.5, 4.25, 7.125]) + rng.random()) for i in range(40) if rng.random() < 0.3]
+        scores = [-1.5] * 40
+        for i, score in hits:
+            scores[i] = score
+        found = toxicity.segments(hits, -1.5)
+        expected = by_halves(scores, 0)
+        assert [r[:2] for r in found] == [r[:2] for r in expected]
+        assert np.allclose([r[2] for r in found], [r[2] for r in expected])
+    started = time.process_time()
+    assert len(toxicity.segments([(10 * i, 1.0) for i in range(200_000)], -1.0)) == 200_000
+    assert time.process_time() - started < 20
+
+
 def test_page_text_without_furniture(spark):
     shell = '<body><nav><p>Menu</p></nav><div>Site &amp; co</div>%s<div class="comments"><p>First!</p></div><footer>end</footer>'
     page = lambda body: shell % body

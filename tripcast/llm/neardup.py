@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripcast.llm.components import connected_components
 from tripcast.llm.hashing import Substrings, mix
 from tripcast.llm.texts import read_table
-from tripcast.sources.staging import materialize
+from tripcast.sources.staging import discard, materialize
 
 #: Least shared part of two sets, in percent of their union.
 SIMILARITY = 80
@@ -190,6 +190,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     links = links.union(confirm(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), signatures))
 
     groups = connected_components(links)
+    discard(signed, crowded)
     component = F.coalesce("component", "node", "doc_id")
     return members.join(groups, "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")

@@ -95,11 +95,12 @@ def measure(docs: DataFrame, log_ratios: list[float], least: float = -math.inf,
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     mask = (1 << (63 - _POSITION_BITS)) - 1
-    names = ["__words", "__windows", "__starts", "__buckets"]
-    staged = docs.withColumn("__words", words_of(F.col("text")))
-    words = F.col("__words")
+    longer = max(map(len, docs.columns)) + 1  # than any name in use
+    names = [step.rjust(longer, "_") for step in ("words", "windows", "starts", "buckets")]
+    words, windows, starts, buckets = map(F.col, names)
+    staged = docs.withColumn(names[0], words_of(F.col("text")))
     staged = staged.withColumn(
-        "__windows",
+        names[1],
         F.sort_array(
             F.transform(
                 F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
@@ -110,9 +111,8 @@ def measure(docs: DataFrame, log_ratios: list[float], least: float = -math.inf,
             )
         ),
     )
-    staged = staged.withColumn("__starts", _repeated_words(words, F.col("__windows")))
-    staged = staged.withColumn("__buckets", ngram_buckets(words, len(log_ratios)))
-    starts, buckets = F.col("__starts"), F.col("__buckets")
+    staged = staged.withColumn(names[2], _repeated_words(words, windows))
+    staged = staged.withColumn(names[3], ngram_buckets(words, len(log_ratios)))
     repeated = F.aggregate(
         F.transform(starts, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"),

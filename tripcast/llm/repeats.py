@@ -7,12 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.llm.hashing import Substrings
 from tripcast.llm.texts import read_table
-from tripcast.sources.staging import materialize
+from tripcast.sources.staging import discard, materialize
 
 #: Bytes of a passage that may occur only once.
 LENGTH = 400
@@ -141,8 +141,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, by_word: bool = False
     parts = marked.select("key", F.inline(F.arrays_zip("first", "last", "mark", "whole", "again")))
     marks = parts.groupBy("mark").agg(F.count("*").alias("n"), F.max("again").alias("again")).filter("n > 1 or again").select("mark")
     shared = materialize(parts.join(marks, "mark", "left_semi").select("key", "first", "last", "mark", "whole"))
+    discard(marked)
     twice = shared.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("lead")).filter("n > 1").drop("n")
     judged = materialize(shared.join(twice, "whole", "left").drop("whole"))
+    discard(shared)
 
     # Open stretches, and one of each repeated kind that open ones may partly equal.
     unsure = judged.filter("lead is null").select("mark").distinct()
@@ -151,8 +153,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, by_word: bool = False
     texts = keyed.filter(F.octet_length("text") >= length).join(open_, "key")
     strings = materialize(texts.mapInPandas(_strings(length, by_word), "key long, starts array<int>, hashes array<long>"))
     single = strings.select("key", F.inline(F.arrays_zip("starts", "hashes")))
-    often = single.groupBy("hashes").count().filter("count > 1").select("hashes")
-    found = single.join(often, "hashes", "left_semi").select("key", F.col("starts").alias("first"), F.col("starts").alias("last"))
+    times = F.count("*").over(Window.partitionBy("hashes"))
+    found = single.withColumn("times", times).filter("times > 1").select("key", F.col("starts").alias("first"), F.col("starts").alias("last"))
     every = judged.filter("lead is not null").select("key", "first", "last").union(found)
     return every.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
@@ -160,16 +162,16 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, by_word: bool = False
 def cut_repeats(docs: DataFrame, length: int = LENGTH, by_word: bool = False) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept) of the texts that lose bytes;
     `kept` has the others in order. Null and short texts never do."""
-    cut = _keyed(docs).dropDuplicates(["key"]).join(repeated_ranges(docs, length, by_word), "key")
+    cut = _keyed(docs).filter(F.octet_length("text") >= length).dropDuplicates(["key"]).join(repeated_ranges(docs, length, by_word), "key")
     return cut.mapInPandas(_cut(length, by_word), "key long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH, by_word: bool = False) -> DataFrame:
     """`docs` with repeated passages of `length` bytes, or words, and more taken
-    out of the texts, other columns as they are. A character that a cut splits
-    goes with it."""
-    cut = cut_repeats(docs, length, by_word).select(F.col("key").alias("__key"), F.try_validate_utf8(F.col("kept").cast("string")).alias("__kept"), "kept")
-    whole = F.coalesce("__kept", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
+    out of the texts, other columns as they are. A character
+    that a cut splits goes with it. Null and empty texts stay."""
+    cut = cut_repeats(docs, length, by_word).select(F.col("key").alias("__key"), F.col("kept").cast("string").alias("__kept"))
+    whole = F.coalesce(F.try_validate_utf8("__kept"), F.regexp_replace(F.make_valid_utf8("__kept"), "�", ""))
     text = F.when(F.col("__key").isNull(), F.col("text")).otherwise(whole)
     joined = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(cut, F.col("__row") == F.col("__key"), "left")
     return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))

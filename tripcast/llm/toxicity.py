@@ -114,17 +114,22 @@ def segments(hits: list[tuple[int, float]], other: float) -> list[tuple[int, int
     """
     total, last = 0.0, -1
     open_runs: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    lower: list[int] = []  # for each open run, the last one before it that starts from a lower sum, or -1
     for position, score in hits:
         before = total + other * (position - last - 1)
         total, last = before + score, position
         run = (position, position, before, total)
+        below = len(open_runs) - 1
         while True:
-            below = next((k for k in range(len(open_runs) - 1, -1, -1) if open_runs[k][2] < run[2]), None)
-            if below is None or open_runs[below][3] >= run[3]:
+            while below >= 0 and open_runs[below][2] >= run[2]:
+                below = lower[below]
+            if below < 0 or open_runs[below][3] >= run[3]:
                 open_runs.append(run)
+                lower.append(below)
                 break
-            run = (open_runs[below][0], run[1], open_runs[below][2], run[3])
-            del open_runs[below:]
+            joined, below = below, lower[below]
+            run = (open_runs[joined][0], run[1], open_runs[joined][2], run[3])
+            del open_runs[joined:], lower[joined:]
     return [(first, end, after - before) for first, end, before, after in open_runs]
 
 

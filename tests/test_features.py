@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripcast.operators.cleaning import clean_trips
+from tripcast.operators.drift import feature_drift
 from tripcast.operators.features import engineer_features
+from tripcast.operators.profiling import PRE_TRIP_FEATURES
 from tripcast.sources.tables import TRIP_SCHEMA
 
 
@@ -72,3 +74,17 @@ def test_flags_and_ratios_at_boundaries(spark):
     assert (ten["pickup_manhattan"], ten["dropoff_manhattan"], ten["manhattan_trip"], ten["is_airport_trip"]) == (1, 0, 1, 0)
     assert (ten["processed_year"], ten["processing_month"]) == ("2024", "03")
     assert df.select(F.count("*")).first()[0] == len(trips)
+
+
+def test_drift_between_months(spark):
+    """Distances 1, 2, 3, NaN become 1, 1, 2, 3; half of the trips move to winter."""
+    month = lambda m, distances, seasons: [("2024", m, d, s) for d, s in zip(distances, seasons)]
+    nan = float("nan")
+    rows = month("01", [1.0, 2.0, 3.0, nan], ["fall"] * 4) + month("03", [1.0, 1.0, 2.0, 3.0], ["fall", "fall", "winter", "winter"])
+    rows += month("04", [3.0, 2.0, 1.0, 1.0] * 2, ["winter", "fall"] * 4) + [(None, None, 9.0, "summer")]
+    trips = spark.createDataFrame(rows, "processed_year string, processing_month string, trip_distance double, season string")
+    trips = trips.withColumns({c: F.lit(1) for c in PRE_TRIP_FEATURES if c not in trips.columns})
+    found = {(r.processing_month, r.feature): (r.trips, r.drift) for r in feature_drift(trips).collect()}
+    assert len(found) == 2 * len(PRE_TRIP_FEATURES)
+    assert found["03", "trip_distance"] == (4, 0.25) and found["03", "season"] == (4, 0.5)
+    assert all(drift == 0 for (m, _), (_, drift) in found.items() if m == "04")

@@ -5,7 +5,7 @@ repeated rows and repeated keys."""
 import pytest
 
 from tests.helpers import assert_same_rows, duck_query
-from tripcast.operators import cleaning, demand, fares, features, linear, profiling, quotes, routes, zones
+from tripcast.operators import cleaning, demand, drift, fares, features, linear, profiling, quotes, routes, zones
 from tripcast.plans import batch
 from tripcast.sources import landing, schemas
 
@@ -23,6 +23,7 @@ CASES = {
     "fare_target_histogram": (batch.fare_target_histogram, profiling.FARE_TARGET_HISTOGRAM_SQL),
     "outlier_counts": (batch.outlier_counts, profiling.OUTLIER_COUNTS_SQL),
     "feature_null_profile": (batch.feature_null_profile, profiling.FEATURE_NULL_PROFILE_SQL),
+    "feature_drift": (batch.feature_drift, drift.FEATURE_DRIFT_SQL),
     "orphan_profile": (batch.orphan_profile, profiling.ORPHAN_PROFILE_SQL),
     "nonpositive_target_count": (batch.nonpositive_target_count, profiling.NONPOSITIVE_TARGET_COUNT_SQL),
     "hourly_pickup_demand": (batch.hourly_pickup_demand, demand.HOURLY_PICKUP_DEMAND_SQL),

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.operators import cleaning, demand, fares, features, linear, profiling, questions, quotes, routes, zones
+from tripcast.operators import cleaning, demand, drift, fares, features, linear, profiling, questions, quotes, routes, zones
 from tripcast.sources import landing, schemas
 from tripcast.sources.lake import deployment_lake
 from tripcast.sources.staging import materialize
@@ -123,6 +123,11 @@ def nonpositive_target_count(spark, tables_dir):
     return profiling.nonpositive_target_count(trip_features(spark, tables_dir))
 
 
+def feature_drift(spark, tables_dir):
+    """How far each pre-trip feature moved from one month of files to the next."""
+    return drift.feature_drift(trip_features(spark, tables_dir))
+
+
 # Demand ----------------------------------------------------------------------
 
 

@@ -12,6 +12,7 @@ from tripcast.operators import linear, models
 from tripcast.plans import batch, cycle, growth, lookups, packages, replay
 from tripcast.sources.lake import Lake, ReleaseConflict
 from tripcast.sources.tables import TripTables
+from tripcast.streaming import ingest, quotes
 
 QUICK = replace(models.FARE_BOOSTER, rounds=5)
 
@@ -122,3 +123,17 @@ def test_a_backtest_does_not_see_the_hidden_week(spark):
         assert b.actual_trips == a.actual_trips + 4800 and a.naive_mae == 0
         # Forecasts are the same, and all below the changed trips.
         assert abs(b.forecast_mae - 100 - a.forecast_mae) < 2 * a.forecast_mae + 1e-9
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch_dir, lake):
+    for name in ("landing_events", "quote_requests", "trip_records", "taxi_zones"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(2).write.parquet(f"{scratch_dir}/{name}.parquet")
+    got = ingest.ingest_new_files(spark, scratch_dir, lake=lake, checkpoint_dir=f"{scratch_dir}/ckpt")
+    assert_same_rows(got, duck_query(ingest.INGEST_SUMMARY_SQL, small_dir))
+    requests = quotes.request_stream(spark, scratch_dir).writeStream.format("memory").queryName("requests_in_folders")
+    requests.trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("requests_in_folders").count() == spark.read.parquet(f"{small_dir}/quote_requests.parquet").count()
+
+
+def test_no_events_load_no_month(spark, lake):
+    assert ingest.load_summary(lake).count() == 0

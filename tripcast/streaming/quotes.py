@@ -26,13 +26,10 @@ MAX_FILES_PER_BATCH = 200
 def request_stream(
     spark: SparkSession, folder: str, file_glob: str = "quote_requests*.parquet", max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """New request files in `folder`, read as a stream with a fixed schema."""
-    return (
-        spark.readStream.schema(REQUEST_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    """New request files in `folder`, read as a stream with a fixed schema. What
+    `file_glob` matches may be files or tables, which are folders of files."""
+    source = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files)
+    return source.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 # Most zone pairs a broadcast lookup may hold; zone ids bound it far below this.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck_query
 from tripcast.operators import linear, models
-from tripcast.plans import batch, cycle, growth, lookups, packages, replay
+from tripcast.plans import batch, curate, cycle, growth, lookups, packages, replay
 from tripcast.sources.lake import Lake, ReleaseConflict
 from tripcast.sources.tables import TripTables
 from tripcast.streaming import ingest, quotes
@@ -137,3 +137,11 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch_dir, la
 
 def test_no_events_load_no_month(spark, lake):
     assert ingest.load_summary(lake).count() == 0
+
+
+def test_months_are_written_in_one_piece_each_when_rows_come_grouped(spark, small_dir, lake):
+    kept = curate.purge_orphan_rows_job(spark, small_dir, lake)
+    assert kept.count() == batch.trip_features(spark, small_dir).filter("processed_year is not null").count()
+    files = spark.read.parquet(lake.path("trip_features")).inputFiles()
+    months = kept.select("processed_year", "processing_month").distinct().count()
+    assert len(files) <= 2 * months + 2

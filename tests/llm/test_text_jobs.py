@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -174,26 +175,69 @@ def test_encoding_equals_the_reference_tokenizer(docs, texts):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+class PlainModel:
+    """The trigram model over whole lists of tokens, without quantised values."""
+
+    def __init__(self, training):
+        grams = lambda n: Counter(g for t in training for g in zip(*[["\n", *t][k:] for k in range(n)]))
+        often = lambda counts: {g: n for g, n in counts.items() if n >= 2}
+        self.words = Counter(w for t in training for w in t)
+        self.total, self.distinct = sum(self.words.values()), len(self.words)
+        self.pairs, self.triples = often(grams(2)), often(grams(3))
+        self.taken = Counter()
+        for gram, n in [*self.pairs.items(), *self.triples.items()]:
+            self.taken[gram[:-1]] += n - 0.75
+
+    def chance(self, *gram):
+        if len(gram) == 1:
+            return (self.words[gram[0]] + 0.1) / (self.total + 0.1 * (self.distinct + 1))
+        context, counts = gram[:-1], self.pairs if len(gram) == 2 else self.triples
+        times = self.words[context[0]] if len(gram) == 2 else self.pairs.get(context, 0)
+        own = (counts[gram] - 0.75) / times if gram in counts else 0
+        return own + (1 - self.taken[context] / max(times, 1)) * self.chance(*gram[1:])
+
+    def score(self, text):
+        line = ["\n", *text]
+        return math.log10(self.chance(*line[:2])) + sum(math.log10(self.chance(*g)) for g in zip(line, line[1:], line[2:]))
+
+
 def test_language_model_base_scores_and_normalisation(docs, texts):
     marked = docs.selectExpr("doc_id", "text", "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0 as held_out")
-    counts, numbers, trie = ngrams.fit(marked.filter("not held_out"))
-    seen = Counter(w for i, t in enumerate(texts) if zlib.crc32(b"%d" % i) % 10 for w in [*words_of(t), "\n"])
-    total, distinct = sum(seen.values()), len(seen)
-    for r in ngrams.score_texts(marked, counts, numbers, trie).collect():
+    model = PlainModel([[*words_of(t), "\n"] for i, t in enumerate(texts) if zlib.crc32(b"%d" % i) % 10])
+    seen, total, distinct = model.words, model.total, model.distinct
+    rows = ngrams.score_texts(marked).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for r in rows:
         own = [*words_of(texts[r.doc_id]), "\n"]
         base = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in seen for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
-    n = len(numbers)
-    ids = np.stack([np.full(n, numbers[b"one"]), np.arange(n)], axis=1).ravel()
-    chance = 10 ** trie.score(ids, np.arange(2 * n) % 2 == 0)[1::2]
-    assert abs(chance.sum() - (1 - 0.1 / (total + 0.1 * (distinct + 1)))) < 0.01
+        assert abs(r.score - model.score(own)) < 0.0006 * len(own)
+    chances = [model.chance("\n", "one", w) for w, n in seen.items() if n >= 2 or w == "\n"]
+    assert abs(sum(chances) - (1 - 0.1 / (total + 0.1 * (distinct + 1)))) < 0.01
+
+
+def test_language_model_scores_alike_however_it_is_split(docs, monkeypatch):
+    marked = docs.selectExpr("doc_id", "text", "doc_id % 7 = 0 as held_out")
+    whole = {r.doc_id: r for r in ngrams.score_texts(marked).collect()}
+    monkeypatch.setattr(ngrams, "USUAL_WORDS", 20)
+    monkeypatch.setattr(ngrams, "SHARE_TOKENS", 500)
+    split = {r.doc_id: r for r in ngrams.score_texts(marked).collect()}
+    assert split.keys() == whole.keys()
+    for doc_id, row in whole.items():
+        assert split[doc_id].n_known == row.n_known
+        assert math.isclose(split[doc_id].base_score, row.base_score, rel_tol=1e-9)
+        assert math.isclose(split[doc_id].score, row.score, rel_tol=1e-9)
 
 
 def test_language_model_keeps_rare_pairs_of_a_large_corpus(spark):
-    training = spark.createDataFrame([("x " * 4_000_000,), *[("rare pair",)] * 3], "text string")
-    _, numbers, trie = ngrams.fit(training)
-    assert trie.find(0, np.array([numbers[b"rare"]]), np.array([numbers[b"pair"]]))[0] >= 0
+    rows = [(0, "x " * 4_000_000, False), *[(i, "rare pair", False) for i in (1, 2, 3)]]
+    training = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    words, counts = ngrams.count_words(training)
+    tokens = ngrams.spread_tokens(training, words, 4).filter("tokens is not null")
+    _, grams = ngrams.fit(tokens, words, counts, 4)
+    rare, pair, _ = words.number(ngrams.split_tokens(pa.array(["rare pair"]))[0]).tolist()
+    assert grams.filter(f"first = {rare} and second = {pair} and third is null").count() == 1
 
 
 def test_monotone_sequences_are_searchable():

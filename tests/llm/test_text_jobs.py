@@ -317,6 +317,22 @@ def test_page_text_without_furniture(spark):
         assert len(found) == {"abcbdab": 4, "": 0, "aaaa": 2, "xyz": 3}[a]
 
 
+def test_boxes_that_neighbours_share_leave_the_article(spark):
+    box = '<div class="x7"><p>Get our app</p><p>It is free</p></div>'
+    page = lambda text: f"<nav>Menu</nav><article><h1>{text[0]}</h1>{box}<div>{''.join(f'<p>{t}</p>' for t in text[1:])}</div></article>"
+    long = "A paragraph that only this one has, long enough to outweigh what both share"
+    rows = [
+        (1, "http://h.org/a/1", page(["One", "Same licence", long])),
+        (2, "http://h.org/a/2", page(["Two", "Same licence", long.upper()])),
+        (3, "http://k.org/a/1", page(["Copy", long])),
+        (4, "http://k.org/a/2", page(["Copy", long, "edited"])),
+    ]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text.split("\n") for r in pages.extract_main_text(frame).collect()}
+    assert got[1] == ["One", "Same licence", long] and got[2] == ["Two", "Same licence", long.upper()]
+    assert got[3] == ["Copy", "Get our app", "It is free", long] and got[4] == [*got[3], "edited"]
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.example.org/es/1", "https://x.org/en?q", "http://sub.fr.com/fr/2#t", "http://bad.net/1", "http://good.net/1", None, "no scheme", "http://x.org"]
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

@@ -29,6 +29,8 @@ BLOCKS = set(
 )
 #: Blocks that may hold others, so their end tags matter.
 HOLDERS = BLOCKS - {"p", "hr", "h1", "h2", "h3", "h4", "h5", "h6", "html", "head", "body"}
+#: Blocks that pages set furniture apart with, also inside an article.
+BOXES = {"div", "section"}
 FURNITURE_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog", "head", "button", "select", "label", "fieldset"}
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
@@ -60,19 +62,20 @@ def _kind(tag: str, markup: str, in_article: bool) -> str:
     return ""
 
 
-def read_lines(page: str | None) -> list[tuple[str, str]]:
-    """The text lines of a page in order, each with what its elements call it:
-    "furniture", "article" or "". Unclosed and stray tags are tolerated."""
-    lines: list[tuple[str, str]] = []
+def read_lines(page: str | None) -> list[tuple[str, str, int]]:
+    """The text lines of a page in order, each with what its elements call it
+    ("furniture", "article" or "") and the number of the innermost box inside the
+    article that holds it, or 0. Unclosed and stray tags are tolerated."""
+    lines: list[tuple[str, str, int]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, str]] = []
-    kind, at, page = "", 0, page or ""
+    open_tags: list[tuple[str, str, int]] = []
+    kind, box, boxes, at, page = "", 0, 0, 0, page or ""
 
     def end_line() -> None:
         if parts:
             text = SPACES.sub(" ", html.unescape("".join(parts))).strip()
             if text:
-                lines.append((text, kind))
+                lines.append((text, kind, box))
             parts.clear()
 
     while at < len(page):
@@ -98,10 +101,12 @@ def read_lines(page: str | None) -> list[tuple[str, str]]:
             if closes:
                 depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
                 if depth is not None:
-                    kind = open_tags[depth][1]
+                    _, kind, box = open_tags[depth]
                     del open_tags[depth:]
             elif not markup.endswith("/>"):
-                open_tags.append((tag, kind))
+                open_tags.append((tag, kind, box))
+                if kind == "article" and tag in BOXES:
+                    box = boxes = boxes + 1
                 if kind != "furniture":
                     kind = _kind(tag, markup, kind == "article") or kind
     end_line()
@@ -144,20 +149,24 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, str]], neighbour: list[str]) -> str:
+def main_text(lines: list[tuple[str, str, int]], neighbour: list[str]) -> str:
     """What is left of a page without furniture and shared lines.
 
-    Lines inside an element marked as the article stay even if the neighbour
-    has them, since copies of an article also lie side by side; where there is
-    such an element, nothing outside it is main text.
+    Where an element is marked as the article, nothing outside it is main text, and
+    inside it a box goes if the neighbour has all of its lines. Single lines stay, since
+    two articles may have some in common; so does everything if the neighbour has most
+    of the article, which makes it a version of the same one.
     """
-    marked = any(kind == "article" for _, kind in lines)
-    if marked:
-        return "\n".join(text for text, kind in lines if kind == "article")
-    shared = shared_lines([text for text, _ in lines], neighbour) if neighbour else set()
-    if all(i in shared or kind == "furniture" for i, (_, kind) in enumerate(lines)):
+    shared = shared_lines([text for text, _, _ in lines], neighbour) if neighbour else set()
+    article = [i for i, (_, kind, _) in enumerate(lines) if kind == "article"]
+    if article:
+        if 2 * sum(len(lines[i][0]) for i in article if i in shared) > sum(len(lines[i][0]) for i in article):
+            shared = set()
+        own = {0} | {lines[i][2] for i in article if i not in shared}
+        return "\n".join(lines[i][0] for i in article if lines[i][2] in own)
+    if all(i in shared or kind == "furniture" for i, (_, kind, _) in enumerate(lines)):
         shared = set()  # a copy of its neighbour: nothing tells text from furniture
-    return "\n".join(text for i, (text, kind) in enumerate(lines) if kind != "furniture" and i not in shared)
+    return "\n".join(text for i, (text, kind, _) in enumerate(lines) if kind != "furniture" and i not in shared)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -172,8 +181,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lines = [read_lines(page) for page in batch.pop("html")]
-            # Only pages without a marked article need their neighbour, but any page may be one.
-            yield batch.assign(texts=[[t for t, _ in x] for x in lines], kinds=[[k for _, k in x] for x in lines])
+            yield batch.assign(**{name: [[line[i] for line in x] for x in lines] for i, name in enumerate(("texts", "kinds", "boxes"))})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["page_id", "url", "text", "n_chars"]
@@ -181,7 +189,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         def finish(before: tuple | None, row: tuple, after: tuple | None) -> tuple:
             near = [n for n in (before, after) if n and row[2] and n[2] == row[2]]
             best = max(near, key=lambda n: len(commonprefix([n[3], row[3]])), default=None)
-            text = main_text(list(zip(row[4], row[5])), list(best[4]) if best else [])
+            text = main_text(list(zip(*row[4:])), list(best[4]) if best else [])
             return row[0], row[1], text, len(text)
 
         before = row = None
@@ -196,7 +204,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame([finish(before, row, None)], columns=names)
 
     placed = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
-    parsed = placed.mapInPandas(parse, "page_id long, url string, host string, path string, texts array<string>, kinds array<string>")
+    columns = "page_id long, url string, host string, path string, texts array<string>, kinds array<string>, boxes array<int>"
+    parsed = placed.mapInPandas(parse, columns)
     order = ["host", "path", "page_id"]
     laid_out = parsed.repartitionByRange(*order).sortWithinPartitions(*order)
     return laid_out.mapInPandas(compare, "page_id long, url string, text string, n_chars long")

@@ -15,6 +15,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tripcast.llm import alignment, packing, resampling
+from tripcast.llm.vocabulary import WORDS, ChunkEncoder
 
 SCHEMA = "doc_id long, text string, length long, rank string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -64,6 +65,21 @@ def test_packed_pieces_are_the_tokens_of_every_text_without_gaps(docs, texts, no
     assert packing.pack(packing.cut_texts(none, path)).count() == 0
 
 
+def test_new_words_are_encoded_as_one_text_and_parted_again():
+    path = tokenizer("word_bpe_49k.json")
+    plain, encoder = Tokenizer.from_file(path), ChunkEncoder(path, WORDS)
+    ids = lambda text: np.array(plain.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    words = ["unheardofword", "the", "zß", "ÉTÉ"]
+    assert encoder._learn_words(words, encoder.tokenizer) == []
+    assert encoder == {word: ids(word) for word in words}
+    # Lower case parts this one into letters and a mark.
+    assert encoder._learn_words(["İx", "new"], encoder.tokenizer) == ["İx", "new"]
+    assert "new" not in encoder
+    # Made up: separators, endings and long words that are met twice.
+    texts = ["a\x1cb c\x1fd,", "İx it's x.y., ,., ... don't", "one\x85two\u3000three", "q" * 50 + ", " + "q" * 50, "<|endoftext|>, Two"] * 2
+    assert encoder.encode(texts) == list(map(ids, texts))
+
+
 @pytest.mark.parametrize("low, high", [(1, 2048), (600, 1100), (1, 300), (2048, 2048)])
 def test_patterns_take_no_more_sequences_than_best_fit_alone(low, high):
     rng = random.Random(low)
